@@ -7,12 +7,24 @@ job reads only the tables and columns it needs and returns a lazy DataFrame.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from bloomhouse.operators import quality, star as star_ops
+from bloomhouse.operators import intake, quality, star as star_ops
 from bloomhouse.operators.staging import stage_customers, stage_orders, stage_products
 from bloomhouse.plans import kpis
 from bloomhouse.plans.warehouse import Star, build_star
+from bloomhouse.plans.intake import OutcomeLog, run_batch
+from bloomhouse.plans.pipeline import Warehouse
+from bloomhouse.schemas import INTAKE_STORE, LANDING_LINES, RAW_ORDER_COLUMNS, SUBMISSIONS
 from bloomhouse.sources import landing, tables
+from bloomhouse.sources.intake_store import IntakeStore
+from bloomhouse.streaming.intake import start_intake, start_running_revenue
+from bloomhouse.streaming.landing import LandingLoader, start_landing_load
+from bloomhouse.streaming.sources import stream_table
+from bloomhouse.streaming.staging import IncrementalStagedOrders, start_incremental_staging
+from bloomhouse.workspace import new_run_folder
+
+RAW_ORDERS_TEXT = ", ".join(f"{c} string" for c in RAW_ORDER_COLUMNS)
 
 
 def star_from(spark: SparkSession, folder: str) -> Star:
@@ -259,3 +271,115 @@ def channel_value_audit(spark: SparkSession, folder: str) -> DataFrame:
 def order_flow_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     s = star_from(spark, folder)
     return quality.order_flow(tables.raw_orders(spark, folder), s.customers, s.products)
+
+
+# Order intake.
+
+def intake_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Validate all submissions in `folder` as one batch against its intake store.
+
+    The store's base is the stored table; accepted orders are appended under a new
+    run folder in the shared checkpoint folder, and the outcomes are returned.
+    """
+    run = new_run_folder(spark, "intake-batch")
+    store = IntakeStore(spark, f"{run}/store", base=tables.intake_store(spark, folder))
+    log = OutcomeLog(spark, f"{run}/outcomes")
+    return run_batch(tables.order_submissions(spark, folder), store, log, "batch-0")
+
+
+def intake_outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
+    evaluated = intake.evaluate(tables.order_submissions(spark, folder),
+                                tables.intake_store(spark, folder).select("order_id"))
+    return intake.intake_outcome_counts(evaluated)
+
+
+def recent_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return intake.recent_orders(tables.intake_store(spark, folder))
+
+
+def export_orders_json(spark: SparkSession, folder: str) -> DataFrame:
+    """The intake store as JSON objects; also written as a JSON Lines folder under the shared folder."""
+    rows = intake.order_json(tables.intake_store(spark, folder))
+    out = new_run_folder(spark, "orders-json")
+    rows.select("json").write.mode("overwrite").text(out)
+    return rows
+
+
+def intake_store_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return intake.store_daily(tables.intake_store(spark, folder))
+
+
+def check_intake_store(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_intake_store(tables.intake_store(spark, folder))
+
+
+def intake_unknown_keys(spark: SparkSession, folder: str) -> DataFrame:
+    store = tables.intake_store(spark, folder).select("order_id", "customer_id", "sku")
+    matches = star_ops.key_matches(store, staged_customers(spark, folder), staged_products(spark, folder))
+    return matches.where(~F.col("customer_known") | ~F.col("sku_known"))
+
+
+# Warehouse refresh.
+
+def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Run a full refresh into a new warehouse folder under the shared folder; returns the published fact."""
+    warehouse = Warehouse(spark, new_run_folder(spark, "warehouse"))
+    run_id = warehouse.refresh(tables.raw_orders(spark, folder), tables.raw_customers(spark, folder),
+                               tables.raw_products(spark, folder))
+    return warehouse.table("consumption", "fact_orders", run_id)
+
+
+# Streams.  Each job streams a table of `folder` to completion (available-now trigger)
+# into a new run folder and returns the resulting table.
+
+def _await(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def _intake_stream_run(spark: SparkSession, folder: str, run: str) -> tuple[IntakeStore, OutcomeLog]:
+    store = IntakeStore(spark, f"{run}/store", base=tables.intake_store(spark, folder))
+    log = OutcomeLog(spark, f"{run}/outcomes")
+    subs = stream_table(spark, folder, "order_submissions", SUBMISSIONS, max_files_per_trigger=1)
+    _await(start_intake(subs, store, log, f"{run}/checkpoints/intake"))
+    return store, log
+
+
+def intake_stream(spark: SparkSession, folder: str) -> DataFrame:
+    run = new_run_folder(spark, "intake-stream")
+    _, log = _intake_stream_run(spark, folder, run)
+    return intake.outcomes(log.read())
+
+
+def _running_revenue(spark: SparkSession, folder: str, key: str) -> DataFrame:
+    run = new_run_folder(spark, f"intake-revenue-{key}")
+    store, _ = _intake_stream_run(spark, folder, run)
+    result = f"{run}/result"
+    intake.accepted_revenue(spark.createDataFrame([], INTAKE_STORE), key).write.mode("overwrite").parquet(result)
+    _await(start_running_revenue(spark, store, key, result, f"{run}/checkpoints/{key}"))
+    return spark.read.parquet(result)
+
+
+def stream_channel_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return _running_revenue(spark, folder, "channel").select("channel", "orders", "revenue")
+
+
+def stream_daily_intake_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return _running_revenue(spark, folder, "order_date").select("order_date", "orders", "revenue")
+
+
+def stage_orders_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    run = new_run_folder(spark, "staging-stream")
+    table = IncrementalStagedOrders(spark, f"{run}/staged")
+    raw = stream_table(spark, folder, "raw_orders", RAW_ORDERS_TEXT, max_files_per_trigger=1)
+    _await(start_incremental_staging(raw, table, f"{run}/checkpoints/staging"))
+    return table.read()
+
+
+def stream_landing_load(spark: SparkSession, folder: str) -> DataFrame:
+    run = new_run_folder(spark, "landing-stream")
+    loader = LandingLoader(spark, run)
+    lines = stream_table(spark, folder, "landing_lines", LANDING_LINES, max_files_per_trigger=1)
+    _await(start_landing_load(lines, loader, f"{run}/checkpoints/landing"))
+    return loader.read()

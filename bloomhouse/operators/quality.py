@@ -44,6 +44,22 @@ def quarantined_orders(raw: DataFrame) -> DataFrame:
     )
 
 
+def quarantined_customers(raw: DataFrame) -> DataFrame:
+    """Raw customer rows left out of staging, with the first failing check as `reason`."""
+    reason = (
+        F.when(F.col("customer_id").isNull(), F.lit("customer_id"))
+        .when(F.col("name").isNull(), F.lit("name"))
+        .when(parse_iso_date(F.col("created_at")).isNull(), F.lit("created_at"))
+    )
+    return raw.select(*RAW_CUSTOMER_COLUMNS, reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+def quarantined_products(raw: DataFrame) -> DataFrame:
+    """Raw product rows left out of staging, with the first failing check as `reason`."""
+    reason = F.when(F.col("sku").isNull(), F.lit("sku")).when(parse_money(F.col("cost")).isNull(), F.lit("cost"))
+    return raw.select(*RAW_PRODUCT_COLUMNS, reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
 def _repeat_rows(df: DataFrame, times: Column) -> DataFrame:
     """Each row of `df` repeated `times` times (rows with times <= 0 disappear)."""
     return df.where(times > 0).withColumn("_copy", F.explode(F.sequence(F.lit(1), times))).drop("_copy")
