@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from bloomhouse.operators import intake, quality, star as star_ops
 from bloomhouse.operators.staging import stage_customers, stage_orders, stage_products
-from bloomhouse.plans import kpis
+from bloomhouse.plans import approx, clusters, forecast, kpis
 from bloomhouse.plans.warehouse import Star, build_star
 from bloomhouse.plans.intake import OutcomeLog, run_batch
 from bloomhouse.plans.pipeline import Warehouse
@@ -383,3 +383,25 @@ def stream_landing_load(spark: SparkSession, folder: str) -> DataFrame:
     lines = stream_table(spark, folder, "landing_lines", LANDING_LINES, max_files_per_trigger=1)
     _await(start_landing_load(lines, loader, f"{run}/checkpoints/landing"))
     return loader.read()
+
+
+# Approximate reports, forecast and segments.
+
+def approx_distinct_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_distinct_customers_by_month(star_from(spark, folder).fact)
+
+
+def approx_revenue_quantiles_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_revenue_quantiles_by_channel(star_from(spark, folder).fact)
+
+
+def approx_top_skus_by_units(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_top_skus_by_units(star_from(spark, folder).fact)
+
+
+def monthly_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.monthly_revenue_forecast(star_from(spark, folder).fact)
+
+
+def customer_value_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return clusters.customer_value_clusters(star_from(spark, folder).fact)

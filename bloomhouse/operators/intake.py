@@ -37,6 +37,8 @@ from bloomhouse.functions.numeric import exact_sum, half_up_ratio
 from bloomhouse.schemas import INTAKE_FIELDS, KNOWN_CHANNELS
 
 PAYLOAD_SCHEMA = ", ".join(f"{f} string" for f in INTAKE_FIELDS)
+# Strict JSON: no single quotes, no NaN or Infinity tokens.
+JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
 STORE_COLUMNS = ["order_id", "customer_id", "sku", "quantity", "unit_price", "order_date", "channel", "created_at"]
 
 
@@ -47,7 +49,7 @@ def parse_submissions(submissions: DataFrame) -> DataFrame:
     booleans keep their text; JSON null reads as absent.
     """
     unique = submissions.dropDuplicates(["seq"])
-    body = F.from_json(F.col("payload"), PAYLOAD_SCHEMA)
+    body = F.when(F.col("payload").rlike(r"^\s*[{]"), F.from_json(F.col("payload"), PAYLOAD_SCHEMA, JSON_OPTIONS))
     return unique.select("seq", "received_at", *[body[f].alias(f) for f in INTAKE_FIELDS])
 
 
