@@ -13,7 +13,7 @@ that repeats millions of times costs one row per map task rather than one
 giant sorted partition.
 
 Dimension feeds are typed with one narrow projection each.  Their keys must be
-unique: a repeated key fails the job before anything is returned.
+unique: a repeated key fails the job that reads the dimension.
 """
 
 from dataclasses import dataclass
@@ -112,6 +112,20 @@ def latest_versions(candidates: DataFrame) -> DataFrame:
     return candidates.groupBy("order_id").agg(F.min(version_rank()).alias("kept"))
 
 
+def kept_versions(raw: DataFrame) -> DataFrame:
+    """`latest_versions` of the staging candidates, computed straight from raw rows.
+
+    The candidate test sits inside the aggregate (`min` skips NULL), so every raw
+    value is parsed once per row instead of once for a filter and again for the ranking.
+    """
+    classified = classify_orders(raw)
+    is_candidate = F.col("rule").isNull() & F.col("reason").isNull()
+    return (
+        classified.groupBy("order_id").agg(F.min(F.when(is_candidate, version_rank())).alias("kept"))
+        .where(F.col("kept").isNotNull())
+    )
+
+
 def staged_from_kept(kept: DataFrame) -> DataFrame:
     """Staged order rows from `latest_versions` output."""
     k = F.col("kept")
@@ -129,7 +143,7 @@ def staged_from_kept(kept: DataFrame) -> DataFrame:
 
 def stage_orders(raw: DataFrame) -> DataFrame:
     """Clean, type and deduplicate raw orders; revenue = quantity x unit_price."""
-    return staged_from_kept(latest_versions(candidate_orders(raw)))
+    return staged_from_kept(kept_versions(raw))
 
 
 def require_unique_key(raw: DataFrame, key: str, table: str) -> None:
@@ -144,6 +158,24 @@ def require_unique_key(raw: DataFrame, key: str, table: str) -> None:
         raise RepeatedKeyError(f"{table}: {key} {repeated[0][key]!r} occurs {repeated[0]['count']} times")
 
 
+def unique_key_rows(raw: DataFrame, key: str, table: str, columns: list[str]) -> DataFrame:
+    """The rows of `raw` with a non-NULL `key`, failing the job if a key value occurs twice.
+
+    One aggregation per key (combined map-side; the dimension is small and unique keys
+    cannot be skewed) counts the rows; the key column itself carries the check, so the
+    job raises as soon as a repeated key is read and no separate pass is needed.
+    """
+    others = [c for c in columns if c != key]
+    grouped = raw.where(F.col(key).isNotNull()).groupBy(key).agg(
+        F.count(F.lit(1)).alias("_rows"), F.first(F.struct(*others)).alias("_row"))
+    checked_key = F.when(
+        F.col("_rows") > 1,
+        F.raise_error(F.format_string(f"{table}: {key} %s occurs %d times", F.col(key), F.col("_rows"))),
+    ).otherwise(F.col(key))
+    return grouped.select(checked_key.cast("string").alias(key), *[F.col("_row")[c].alias(c) for c in others]).select(
+        *columns)
+
+
 def classify_customers(raw: DataFrame) -> DataFrame:
     """Typed customer rows with a `quarantined` flag."""
     created = parse_iso_date(F.col("created_at"))
@@ -158,10 +190,14 @@ def classify_customers(raw: DataFrame) -> DataFrame:
 
 
 def stage_customers(raw: DataFrame, check_keys: bool = True) -> DataFrame:
-    """Typed customers: blank country and segment become 'Unknown'; unparsable rows are left out."""
+    """Typed customers: blank country and segment become 'Unknown'; unparsable rows are left out.
+
+    With `check_keys`, a customer_id on more than one raw row fails the job.
+    """
+    rows = raw.select(*RAW_CUSTOMER_COLUMNS)
     if check_keys:
-        require_unique_key(raw, "customer_id", "raw_customers")
-    return classify_customers(raw.select(*RAW_CUSTOMER_COLUMNS)).where(~F.col("quarantined")).drop("quarantined")
+        rows = unique_key_rows(rows, "customer_id", "raw_customers", RAW_CUSTOMER_COLUMNS)
+    return classify_customers(rows).where(~F.col("quarantined")).drop("quarantined")
 
 
 def classify_products(raw: DataFrame) -> DataFrame:
@@ -177,10 +213,14 @@ def classify_products(raw: DataFrame) -> DataFrame:
 
 
 def stage_products(raw: DataFrame, check_keys: bool = True) -> DataFrame:
-    """Typed products: blank category becomes 'Uncategorized'; cost parsed; active flag parsed."""
+    """Typed products: blank category becomes 'Uncategorized'; cost parsed; active flag parsed.
+
+    With `check_keys`, a sku on more than one raw row fails the job.
+    """
+    rows = raw.select(*RAW_PRODUCT_COLUMNS)
     if check_keys:
-        require_unique_key(raw, "sku", "raw_products")
-    return classify_products(raw.select(*RAW_PRODUCT_COLUMNS)).where(~F.col("quarantined")).drop("quarantined")
+        rows = unique_key_rows(rows, "sku", "raw_products", RAW_PRODUCT_COLUMNS)
+    return classify_products(rows).where(~F.col("quarantined")).drop("quarantined")
 
 
 @dataclass
