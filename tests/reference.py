@@ -1,0 +1,30 @@
+"""Running the reference SQL with DuckDB over a sample folder and comparing results."""
+
+import datetime as dt
+
+import duckdb
+
+TABLES = ["raw_orders", "raw_customers", "raw_products", "intake_orders", "order_submissions", "landing_lines"]
+
+
+def connect(folder: str):
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return con
+
+
+def _norm(v):
+    if isinstance(v, float):
+        return round(v, 6)
+    if isinstance(v, dt.datetime):
+        return v if v.tzinfo is None else v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    return v
+
+
+def normalized(rows):
+    out = [tuple(_norm(x) for x in r) for r in rows]
+    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
