@@ -20,23 +20,23 @@ def read_table(spark: SparkSession, folder: str, name: str, columns: list[str] |
     return df.select(*columns) if columns else df
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, *keys: str) -> DataFrame:
     """`df`, spread over all cores when its scan yields fewer splits than the cluster has cores.
 
     A large table already arrives in many splits and is returned unchanged; a small
     file stored as one row group would otherwise be parsed by a single task.  Rows
-    are hash-partitioned on their own values, which is deterministic on retry
-    without the sort a round-robin repartition needs.
+    are hash-partitioned on `keys` (deterministic on retry, and only the key columns
+    are pinned, so the scan still reads just the columns a job uses).
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores, *df.columns)
+    return df.repartition(cores, *keys)
 
 
 def raw_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The raw orders feed: seven text columns, one row per order version."""
-    return spread(read_table(spark, folder, "raw_orders", RAW_ORDER_COLUMNS))
+    return spread(read_table(spark, folder, "raw_orders", RAW_ORDER_COLUMNS), "order_id")
 
 
 def raw_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,9 +56,9 @@ def intake_store(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_submissions(spark: SparkSession, folder: str) -> DataFrame:
     """The intake message feed: seq, received_at and the JSON payload."""
-    return spread(read_table(spark, folder, "order_submissions", ["seq", "received_at", "payload"]))
+    return spread(read_table(spark, folder, "order_submissions", ["seq", "received_at", "payload"]), "seq")
 
 
 def landing_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Landed CSV files, one row per text line."""
-    return spread(read_table(spark, folder, "landing_lines", ["file_name", "line_no", "line"]))
+    return spread(read_table(spark, folder, "landing_lines", ["file_name", "line_no", "line"]), "file_name", "line_no")
