@@ -405,3 +405,13 @@ def monthly_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_value_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return clusters.customer_value_clusters(star_from(spark, folder).fact)
+
+
+def quarantined_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw customer rows left out of staging, with the first failing check."""
+    return quality.quarantined_customers(tables.raw_customers(spark, folder))
+
+
+def quarantined_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw product rows left out of staging, with the first failing check."""
+    return quality.quarantined_products(tables.raw_products(spark, folder))

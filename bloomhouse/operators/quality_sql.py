@@ -95,3 +95,12 @@ SELECT (SELECT count(*) FROM raw_orders) AS raw_rows,
        (SELECT count(*) FROM staged_orders) - (SELECT count(*) FROM fact) AS orphaned,
        (SELECT count(*) FROM fact) AS fact"""
 
+
+QUARANTINED_CUSTOMERS_SQL = f"""
+SELECT customer_id, name, country, segment, created_at,
+       CASE WHEN customer_id IS NULL THEN 'customer_id' WHEN name IS NULL THEN 'name' ELSE 'created_at' END AS reason
+FROM raw_customers WHERE NOT {_STAGED_CUSTOMER}"""
+
+QUARANTINED_PRODUCTS_SQL = f"""
+SELECT sku, category, cost, active, CASE WHEN sku IS NULL THEN 'sku' ELSE 'cost' END AS reason
+FROM raw_products WHERE NOT {_STAGED_PRODUCT}"""

@@ -55,6 +55,8 @@ def reference_queries() -> dict[str, str]:
         "cumulative_revenue_by_month": kpis_sql.CUMULATIVE_REVENUE_BY_MONTH_SQL,
         "cleaning_report": quality_sql.CLEANING_REPORT_SQL,
         "quarantined_orders": quality_sql.QUARANTINED_ORDERS_SQL,
+        "quarantined_customers": quality_sql.QUARANTINED_CUSTOMERS_SQL,
+        "quarantined_products": quality_sql.QUARANTINED_PRODUCTS_SQL,
         "filtered_orders": quality_sql.FILTERED_ORDERS_SQL,
         "superseded_orders": quality_sql.SUPERSEDED_ORDERS_SQL,
         "repeated_dimension_keys": quality_sql.REPEATED_DIMENSION_KEYS_SQL,
