@@ -60,9 +60,23 @@ def quarantined_products(raw: DataFrame) -> DataFrame:
     return raw.select(*RAW_PRODUCT_COLUMNS, reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
+REPEAT_CHUNK = 4096
+
+
 def _repeat_rows(df: DataFrame, times: Column) -> DataFrame:
-    """Each row of `df` repeated `times` times (rows with times <= 0 disappear)."""
-    return df.where(times > 0).withColumn("_copy", F.explode(F.sequence(F.lit(1), times))).drop("_copy")
+    """Each row of `df` repeated `times` times (rows with times <= 0 disappear).
+
+    Copies are generated in chunks of at most REPEAT_CHUNK, so a row repeated a
+    billion times never builds an array of a billion elements.
+    """
+    chunks = (
+        df.where(times > 0).withColumn("_times", times.cast("long"))
+        .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"),
+                                                   F.floor((F.col("_times") - 1) / REPEAT_CHUNK).cast("long"))))
+    )
+    size = F.least(F.lit(REPEAT_CHUNK).cast("long"), F.col("_times") - F.col("_chunk") * REPEAT_CHUNK)
+    return (chunks.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), size)))
+            .drop("_times", "_chunk", "_copy"))
 
 
 def superseded_orders(raw: DataFrame) -> DataFrame:

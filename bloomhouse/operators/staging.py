@@ -40,10 +40,6 @@ from bloomhouse.schemas import (
 )
 
 
-class RepeatedKeyError(ValueError):
-    """A dimension feed holds a key on more than one row."""
-
-
 def filter_rule(raw: DataFrame) -> Column:
     """The first staging filter a raw order row fails, or NULL when it passes all three."""
     return (
@@ -146,18 +142,6 @@ def stage_orders(raw: DataFrame) -> DataFrame:
     return staged_from_kept(kept_versions(raw))
 
 
-def require_unique_key(raw: DataFrame, key: str, table: str) -> None:
-    """Fail when a non-NULL `key` value occurs on more than one row of `raw`.
-
-    Runs one aggregation job over the feed and brings back at most one row.
-    """
-    repeated = (
-        raw.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > 1).limit(1).collect()
-    )
-    if repeated:
-        raise RepeatedKeyError(f"{table}: {key} {repeated[0][key]!r} occurs {repeated[0]['count']} times")
-
-
 def unique_key_rows(raw: DataFrame, key: str, table: str, columns: list[str]) -> DataFrame:
     """The rows of `raw` with a non-NULL `key`, failing the job if a key value occurs twice.
 

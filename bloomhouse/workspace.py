@@ -12,8 +12,11 @@ from pyspark.sql import SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; fails when the session names none."""
-    folder = spark.conf.get("spark.checkpoint.dir", None)
+    """The cluster's shared checkpoint folder; fails when the session names none.
+
+    It is `spark.checkpoint.dir`, or else the folder given to `SparkContext.setCheckpointDir`.
+    """
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the driver and all executors")
     return folder.rstrip("/")
