@@ -19,6 +19,7 @@ feeds.
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +46,13 @@ def _gate(violations: DataFrame, what: str) -> None:
         raise RefreshFailed(f"{what}: {[r.asDict() for r in found]}")
 
 
+def _together(*calls):
+    """Run independent Spark actions at the same time (one job each) and return their results in order."""
+    with ThreadPoolExecutor(max_workers=len(calls)) as pool:
+        futures = [pool.submit(c) for c in calls]
+        return [f.result() for f in futures]
+
+
 def _null_rows(df: DataFrame, columns: list[str]) -> DataFrame:
     cond = F.lit(False)
     for c in columns:
@@ -90,27 +98,38 @@ class Warehouse:
         run_id = run_id or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
         _gate(quality.repeated_dimension_keys(raw_customers, raw_products), "repeated or NULL dimension keys")
 
-        raw_o = self._write(raw_orders.select(*RAW_ORDER_COLUMNS), run_id, "raw", "orders")
-        raw_c = self._write(raw_customers.select(*RAW_CUSTOMER_COLUMNS), run_id, "raw", "customers")
-        raw_p = self._write(raw_products.select(*RAW_PRODUCT_COLUMNS), run_id, "raw", "products")
-
-        self._write(quality.quarantined_orders(raw_o), run_id, "staging", "quarantine_orders")
-        self._write(quality.quarantined_customers(raw_c), run_id, "staging", "quarantine_customers")
-        self._write(quality.quarantined_products(raw_p), run_id, "staging", "quarantine_products")
-        orders = self._write(stage_orders(raw_o), run_id, "staging", "orders")
-        customers = self._write(stage_customers(raw_c, check_keys=False), run_id, "staging", "customers")
-        products = self._write(stage_products(raw_p, check_keys=False), run_id, "staging", "products")
-        for name, df in [("orders", orders), ("customers", customers), ("products", products)]:
-            _gate(_null_rows(df, REQUIRED[name]), f"NULL in required column of staged {name}")
-        _gate(quality.repeated_keys(orders, "order_id", "staged orders"), "repeated staged order_id")
-
-        calendar = self._write(star_ops.dim_date(orders), run_id, "consumption", "dim_date")
-        dim_c = self._write(star_ops.dim_customer(customers), run_id, "consumption", "dim_customer")
-        dim_p = self._write(star_ops.dim_product(products), run_id, "consumption", "dim_product")
+        raw_o, raw_c, raw_p = _together(
+            lambda: self._write(raw_orders.select(*RAW_ORDER_COLUMNS), run_id, "raw", "orders"),
+            lambda: self._write(raw_customers.select(*RAW_CUSTOMER_COLUMNS), run_id, "raw", "customers"),
+            lambda: self._write(raw_products.select(*RAW_PRODUCT_COLUMNS), run_id, "raw", "products"),
+        )
+
+        orders, customers, products, *_ = _together(
+            lambda: self._write(stage_orders(raw_o), run_id, "staging", "orders"),
+            lambda: self._write(stage_customers(raw_c, check_keys=False), run_id, "staging", "customers"),
+            lambda: self._write(stage_products(raw_p, check_keys=False), run_id, "staging", "products"),
+            lambda: self._write(quality.quarantined_orders(raw_o), run_id, "staging", "quarantine_orders"),
+            lambda: self._write(quality.quarantined_customers(raw_c), run_id, "staging", "quarantine_customers"),
+            lambda: self._write(quality.quarantined_products(raw_p), run_id, "staging", "quarantine_products"),
+        )
+        _together(
+            *[(lambda n=name, d=df: _gate(_null_rows(d, REQUIRED[n]), f"NULL in required column of staged {n}"))
+              for name, df in [("orders", orders), ("customers", customers), ("products", products)]],
+            lambda: _gate(quality.repeated_keys(orders, "order_id", "staged orders"), "repeated staged order_id"),
+        )
+
+        calendar, dim_c, dim_p = _together(
+            lambda: self._write(star_ops.dim_date(orders), run_id, "consumption", "dim_date"),
+            lambda: self._write(star_ops.dim_customer(customers), run_id, "consumption", "dim_customer"),
+            lambda: self._write(star_ops.dim_product(products), run_id, "consumption", "dim_product"),
+        )
         fact = self._write(star_ops.fact_orders(orders, dim_c, dim_p), run_id, "consumption", "fact_orders")
-        _gate(star_ops.missing_foreign_keys(fact, dim_c, "customer_id"), "fact customer_id not in dim_customer")
-        _gate(star_ops.missing_foreign_keys(fact, dim_p, "sku"), "fact sku not in dim_product")
-        _gate(star_ops.missing_foreign_keys(fact, calendar, "date_id"), "fact date_id not in dim_date")
+        _together(
+            lambda: _gate(star_ops.missing_foreign_keys(fact, dim_c, "customer_id"),
+                          "fact customer_id not in dim_customer"),
+            lambda: _gate(star_ops.missing_foreign_keys(fact, dim_p, "sku"), "fact sku not in dim_product"),
+            lambda: _gate(star_ops.missing_foreign_keys(fact, calendar, "date_id"), "fact date_id not in dim_date"),
+        )
 
         self.spark.createDataFrame(
             [(run_id, dt.datetime.now(dt.timezone.utc))], "run_id string, published_at timestamp"
