@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs whose result SQL can state, keyed by job name.
+"""Expected-result SQL for the jobs whose result SQL can state, keyed by job name.
 
 The statements are DuckDB SQL over the input tables registered as views under
 their table names (raw_orders, raw_customers, raw_products, intake_orders,
@@ -10,7 +10,7 @@ from bloomhouse.operators import intake_sql, quality_sql, staging_sql
 from bloomhouse.plans import kpis_sql
 
 
-def reference_queries() -> dict[str, str]:
+def expected_queries() -> dict[str, str]:
     return {
         "refresh_warehouse": staging_sql.FACT_ORDERS_SQL,
         "stage_orders": staging_sql.STAGE_ORDERS_SQL,

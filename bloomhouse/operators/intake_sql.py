@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for order intake and the intake store, used to test the Spark jobs.
+"""Expected-result SQL (DuckDB dialect) for order intake and the intake store, used to test the Spark jobs.
 
 The intake rules are restated over order_submissions and intake_orders with
 DuckDB's JSON functions.

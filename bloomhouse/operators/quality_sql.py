@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the data-quality reports, used to test the Spark jobs."""
+"""Expected-result SQL (DuckDB dialect) for the data-quality reports, used to test the Spark jobs."""
 
 from bloomhouse.operators.staging_sql import (
     CLASSIFIED_ORDERS,

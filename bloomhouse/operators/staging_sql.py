@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for staging and the star schema, used to test the Spark jobs.
+"""Expected-result SQL (DuckDB dialect) for staging and the star schema, used to test the Spark jobs.
 
 The statements read the raw feeds as tables named raw_orders, raw_customers and
 raw_products, and state the same rules as the DataFrame code independently:

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the sales reports, used to test the Spark jobs.
+"""Expected-result SQL (DuckDB dialect) for the sales reports, used to test the Spark jobs.
 
 Each statement builds the star from the raw feeds (see staging_sql) and states
 the report over it; ratios use exact integer arithmetic on cents.

@@ -1,4 +1,4 @@
-"""Running the reference SQL with DuckDB over a sample folder and comparing results."""
+"""Running the expected-result SQL with DuckDB over a sample folder and comparing results."""
 
 import datetime as dt
 

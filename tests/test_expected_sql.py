@@ -1,10 +1,10 @@
-"""Every job against its reference SQL on the sample tables."""
+"""Every job against its expected-result SQL on the sample tables."""
 
 import pytest
 
 from bloomhouse import jobs
-from bloomhouse.reference_sql import reference_queries
-from tests.reference import connect, normalized
+from bloomhouse.expected_sql import expected_queries
+from tests.duck import connect, normalized
 
 JOB_FOR = {
     "refresh_warehouse": jobs.refresh_warehouse,
@@ -17,7 +17,7 @@ JOB_FOR = {
     "build_fact_orders": jobs.fact_orders,
 }
 
-NAMES = sorted(reference_queries())
+NAMES = sorted(expected_queries())
 
 
 def job(name):
@@ -30,18 +30,18 @@ def duck(small_folder):
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_job_matches_reference_sql(spark, small_folder, duck, name):
+def test_job_matches_expected_sql(spark, small_folder, duck, name):
     got = normalized(job(name)(spark, small_folder).collect())
-    want = normalized(duck.execute(reference_queries()[name]).fetchall())
+    want = normalized(duck.execute(expected_queries()[name]).fetchall())
     assert got == want
 
 
 @pytest.mark.parametrize("name", ["sales_by_channel", "top_customers", "cleaning_report", "superseded_orders",
                                   "intake_batch", "order_flow_reconciliation"])
-def test_job_matches_reference_sql_on_odd_rows(spark, data_root, name):
+def test_job_matches_expected_sql_on_odd_rows(spark, data_root, name):
     folder = f"{data_root}/odd"
     got = normalized(job(name)(spark, folder).collect())
-    want = normalized(connect(folder).execute(reference_queries()[name]).fetchall())
+    want = normalized(connect(folder).execute(expected_queries()[name]).fetchall())
     assert got == want
 
 
