@@ -82,13 +82,13 @@ def _repeat_rows(df: DataFrame, times: Column) -> DataFrame:
 def superseded_orders(raw: DataFrame) -> DataFrame:
     """Order versions that passed cleaning but lost to the kept version, with `kept_date`.
 
-    Identical rows are counted first (a map-side combinable aggregation), then
-    matched with the kept version of their order id; every copy except one copy
-    of the kept row is emitted.
+    Identical rows are counted first (a map-side combinable aggregation); the kept
+    version of each order id is chosen from those counted rows, so the raw rows are
+    parsed once; every copy except one copy of the kept row is emitted.
     """
-    cands = candidate_orders(raw)
-    versions = cands.groupBy(*RAW_ORDER_COLUMNS, "q", "p", "d", "ch").agg(F.count(F.lit(1)).alias("n"))
-    kept = latest_versions(cands)
+    versions = candidate_orders(raw).groupBy(*RAW_ORDER_COLUMNS, "q", "p", "d", "ch").agg(
+        F.count(F.lit(1)).alias("n"))
+    kept = latest_versions(versions)
     matched = versions.join(kept, "order_id", "inner").withColumn("is_kept", version_rank() == F.col("kept"))
     emitted = matched.select(
         *RAW_ORDER_COLUMNS,
