@@ -83,11 +83,32 @@ def evaluate(submissions: DataFrame, stored_ids: DataFrame) -> DataFrame:
 
     `stored_ids` holds the order_id column of the store as it was before these submissions.
     """
+    evaluated, _ = evaluate_after(submissions, stored_ids, None)
+    return evaluated
+
+
+def evaluate_after(submissions: DataFrame, stored_ids: DataFrame,
+                   accepted_before: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
+    """Evaluate submissions that follow earlier, already accepted ones.
+
+    `accepted_before` (order_id, seq, received_at) lists submissions accepted by earlier
+    runs.  A valid submission with a smaller seq than the earlier acceptance of its order id
+    was sent first, so it wins: it is accepted, and the earlier acceptance is returned in
+    the second result to be turned into a duplicate.  Ids in `stored_ids` are taken for good.
+    """
     checked = validate(parse_submissions(submissions))
     valid = checked.where(F.col("reason").isNull())
     first = valid.groupBy("order_id").agg(F.min("seq").alias("seq"))
-    winners = first.join(stored_ids.select("order_id"), "order_id", "left_anti").select(
-        "seq", F.lit(True).alias("first_free"))
+    free = first.join(stored_ids.select("order_id"), "order_id", "left_anti")
+    overridden = None
+    if accepted_before is not None:
+        before = accepted_before.select("order_id", F.col("seq").alias("seq_before"),
+                                        F.col("received_at").alias("received_before"))
+        free = free.join(before, "order_id", "left")
+        overridden = free.where(F.col("seq_before").isNotNull() & (F.col("seq") < F.col("seq_before"))).select(
+            F.col("seq_before").alias("seq"), F.col("received_before").alias("received_at"), "order_id")
+        free = free.where(F.col("seq_before").isNull() | (F.col("seq") < F.col("seq_before")))
+    winners = free.select("seq", F.lit(True).alias("first_free"))
     marked = checked.join(winners, "seq", "left")
     status = (
         F.when(F.col("reason").isNotNull(), F.lit("invalid"))
@@ -96,11 +117,12 @@ def evaluate(submissions: DataFrame, stored_ids: DataFrame) -> DataFrame:
     )
     reason = F.when(F.col("reason").isNotNull(), F.col("reason")).when(
         F.col("first_free").isNull(), F.lit("duplicate_id"))
-    return marked.select(
+    evaluated = marked.select(
         "seq", "received_at", "order_id", status.alias("status"), reason.alias("reason"), "missing",
         "customer_id", "sku", F.col("q").alias("quantity"), F.col("p").alias("unit_price"),
         F.col("d").alias("order_date"), F.col("ch").alias("channel"),
     )
+    return evaluated, overridden
 
 
 def outcomes(evaluated: DataFrame) -> DataFrame:
@@ -108,11 +130,12 @@ def outcomes(evaluated: DataFrame) -> DataFrame:
     return evaluated.select("seq", "order_id", "status", "reason", "missing")
 
 
-def accepted_rows(evaluated: DataFrame) -> DataFrame:
+def accepted_rows(evaluated: DataFrame, with_seq: bool = False) -> DataFrame:
     """Accepted submissions as store rows; created_at is the time the message was received."""
+    extra = ["seq"] if with_seq else []
     return evaluated.where(F.col("status") == "accepted").select(
         "order_id", "customer_id", "sku", "quantity", "unit_price", "order_date", "channel",
-        F.col("received_at").alias("created_at"),
+        F.col("received_at").alias("created_at"), *extra,
     )
 
 

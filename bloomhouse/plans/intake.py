@@ -28,6 +28,7 @@ EVALUATED = T.StructType([
     T.StructField("unit_price", T.DecimalType(12, 2)),
     T.StructField("order_date", T.DateType()),
     T.StructField("channel", T.StringType()),
+    T.StructField("overrides", T.BooleanType()),
     T.StructField("batch", T.StringType()),
 ])
 
@@ -41,12 +42,19 @@ class OutcomeLog:
         empty = spark.createDataFrame([], T.StructType(EVALUATED.fields[:-1]))
         empty.write.mode("ignore").parquet(f"{self.folder}/batch=_empty")
 
-    def read(self, exclude: str | None = None) -> DataFrame:
+    def records(self, exclude: str | None = None) -> DataFrame:
+        """Every record of every batch except `exclude`."""
         rows = self.spark.read.schema(EVALUATED).parquet(self.folder).where(F.col("batch") != "_empty")
         if exclude is not None:
             rows = rows.where(F.col("batch") != F.lit(exclude))
         return rows
 
+    def read(self, exclude: str | None = None) -> DataFrame:
+        """The current outcome of every seq: its record from the latest batch that wrote one."""
+        latest = self.records(exclude).groupBy("seq").agg(
+            F.max_by(F.struct(*[f.name for f in EVALUATED.fields if f.name != "seq"]), "batch").alias("r"))
+        return latest.select("seq", "r.*")
+
     def batch(self, name: str) -> DataFrame:
         return self.spark.read.schema(EVALUATED).parquet(self.folder).where(F.col("batch") == F.lit(name))
 
@@ -58,12 +66,25 @@ def run_batch(submissions: DataFrame, store: IntakeStore, log: OutcomeLog, name:
     """Validate `submissions`, record their outcomes as batch `name` and append the accepted orders.
 
     Messages whose seq already has an outcome in another batch are redeliveries and are
-    skipped.  Returns the outcomes of this batch.
+    skipped.  A submission that was sent before an already accepted one with the same order
+    id (a smaller seq arriving late) takes the id over: the earlier acceptance is recorded
+    as a duplicate in this batch and its stored row is retracted.  Returns the outcomes of
+    this batch's submissions.
     """
-    seen = log.read(exclude=name).select("seq")
+    seen = log.records(exclude=name).select("seq")
     fresh = submissions.join(seen, "seq", "left_anti")
-    evaluated = intake.evaluate(fresh, store.read(exclude=name).select("order_id"))
-    log.write(evaluated, name)
+    before = log.read(exclude=name).where(F.col("status") == "accepted").select("order_id", "seq", "received_at")
+    evaluated, overridden = intake.evaluate_after(fresh, store.base_ids(), before)
+    demoted = overridden.select(
+        "seq", "received_at", "order_id", F.lit("duplicate").alias("status"), F.lit("duplicate_id").alias("reason"),
+        F.array().cast("array<string>").alias("missing"),
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in EVALUATED.fields[6:12]],
+        F.lit(True).alias("overrides"),
+    )
+    log.write(evaluated.withColumn("overrides", F.lit(False)).unionByName(demoted), name)
     written = log.batch(name)
-    store.append(intake.accepted_rows(written), name)
-    return intake.outcomes(written)
+    own = written.where(~F.col("overrides"))
+    store.append(intake.accepted_rows(own, with_seq=True), name)
+    withdrawn = store.appended(exclude=name).join(written.where("overrides").select("seq"), "seq", "left_semi")
+    store.retract(withdrawn.drop("batch"), name)
+    return intake.outcomes(own)

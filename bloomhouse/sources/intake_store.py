@@ -1,11 +1,13 @@
 """The append-only order-intake store.
 
 The store is a read-only base table (the orders stored before this service took
-over, possibly absent) plus a folder of appended batches, one Parquet partition
-`batch=<name>` per batch.  Appending a batch overwrites only its own partition,
-so writing the same batch twice (a retried or replayed micro-batch) leaves one
-copy.  Reads can leave out one batch, which lets a replayed batch check its ids
-against everything except itself.
+over, possibly absent) plus two folders written by intake runs: `rows`, the
+appended orders, and `retracted`, appended orders withdrawn later because a
+submission with a smaller seq for the same order id arrived afterwards.  Each
+run writes one Parquet partition `batch=<name>` in each folder and overwrites
+only its own partitions, so writing the same batch twice (a retried or replayed
+micro-batch) leaves one copy.  Reads can leave out one batch, which lets a
+replayed batch check its ids against everything except itself.
 
 Only one writer may append to a store at a time.
 """
@@ -17,36 +19,50 @@ from pyspark.sql import types as T
 from bloomhouse.schemas import INTAKE_STORE
 
 EMPTY_BATCH = "_empty"
-BATCHED = T.StructType(INTAKE_STORE.fields + [T.StructField("batch", T.StringType())])
+STORE_COLUMNS = [f.name for f in INTAKE_STORE.fields]
+STORED = T.StructType(INTAKE_STORE.fields + [T.StructField("seq", T.LongType())])
+BATCHED = T.StructType(STORED.fields + [T.StructField("batch", T.StringType())])
 
 
 class IntakeStore:
     def __init__(self, spark: SparkSession, folder: str, base: DataFrame | None = None):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.rows_folder = f"{self.folder}/rows"
+        self.retracted_folder = f"{self.folder}/retracted"
         self.base = base
-        self._ensure()
+        for path in (self.rows_folder, self.retracted_folder):
+            self.spark.createDataFrame([], STORED).write.mode("ignore").parquet(f"{path}/batch={EMPTY_BATCH}")
 
-    def _ensure(self) -> None:
-        marker = f"{self.folder}/batch={EMPTY_BATCH}"
-        self.spark.createDataFrame([], INTAKE_STORE).write.mode("ignore").parquet(marker)
-
-    def appended(self, exclude: str | None = None) -> DataFrame:
-        """Rows appended to the store, with their `batch` name."""
-        df = self.spark.read.schema(BATCHED).parquet(self.folder)
-        rows = df.where(F.col("batch") != F.lit(EMPTY_BATCH))
+    def _written(self, path: str, exclude: str | None) -> DataFrame:
+        rows = self.spark.read.schema(BATCHED).parquet(path).where(F.col("batch") != F.lit(EMPTY_BATCH))
         if exclude is not None:
             rows = rows.where(F.col("batch") != F.lit(exclude))
         return rows
 
+    def appended(self, exclude: str | None = None) -> DataFrame:
+        """Orders appended by intake runs and not retracted, with their seq and `batch` name."""
+        retracted = self._written(self.retracted_folder, exclude).select("seq")
+        return self._written(self.rows_folder, exclude).join(retracted, "seq", "left_anti")
+
+    def base_ids(self) -> DataFrame:
+        """The order ids of the base table."""
+        if self.base is None:
+            return self.spark.createDataFrame([], "order_id string")
+        return self.base.select("order_id")
+
     def read(self, exclude: str | None = None) -> DataFrame:
         """All stored rows: the base table and every appended batch except `exclude`."""
-        rows = self.appended(exclude).drop("batch")
+        rows = self.appended(exclude).select(*STORE_COLUMNS)
         if self.base is not None:
-            rows = self.base.select(*[f.name for f in INTAKE_STORE.fields]).unionByName(rows)
+            rows = self.base.select(*STORE_COLUMNS).unionByName(rows)
         return rows
 
     def append(self, rows: DataFrame, batch: str) -> None:
-        """Store `rows` as batch `batch`, replacing an earlier write of the same batch."""
-        rows.select(*[f.name for f in INTAKE_STORE.fields]).write.mode("overwrite").parquet(
-            f"{self.folder}/batch={batch}")
+        """Store `rows` (store columns and seq) as batch `batch`, replacing an earlier write of it."""
+        rows.select(*STORED.fieldNames()).write.mode("overwrite").parquet(f"{self.rows_folder}/batch={batch}")
+
+    def retract(self, rows: DataFrame, batch: str) -> None:
+        """Withdraw appended `rows` (store columns and seq), recorded as batch `batch`."""
+        rows.select(*STORED.fieldNames()).write.mode("overwrite").parquet(
+            f"{self.retracted_folder}/batch={batch}")

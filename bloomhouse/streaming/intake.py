@@ -6,8 +6,9 @@ orders.  The store itself is the state: ids stay unique for all time without a
 watermark (a watermark would let an old id back in).  Micro-batch names carry
 the stream's name because batch ids restart with a new checkpoint.
 
-`start_running_revenue` follows the orders appended by intake as a second
-stream and keeps exact per-key totals in Spark's checkpointed state store.
+`start_running_revenue` follows the orders appended (and retracted) by intake
+as a second stream and keeps exact per-key totals in Spark's checkpointed state
+store.
 Order dates are not bounded in lateness (any valid date is accepted), so there
 is no watermark; the state holds one row per key, and keys are channels or
 calendar days, which stay few.
@@ -16,10 +17,11 @@ calendar days, which stay few.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from bloomhouse.operators.intake import accepted_revenue
+from pyspark.sql import functions as F
+
+from bloomhouse.functions.numeric import exact_sum
 from bloomhouse.plans.intake import OutcomeLog, run_batch
-from bloomhouse.schemas import INTAKE_STORE
-from bloomhouse.sources.intake_store import IntakeStore
+from bloomhouse.sources.intake_store import STORED, IntakeStore
 
 
 def start_intake(submissions: DataFrame, store: IntakeStore, log: OutcomeLog, checkpoint: str,
@@ -38,13 +40,19 @@ def start_running_revenue(spark: SparkSession, store: IntakeStore, key: str, res
                           checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Orders and exact revenue per `key` over the rows appended to the store, kept current.
 
-    Each trigger rewrites the whole (small) result table from the state store.
+    Appended rows count +1 and retracted rows -1, so a retraction is subtracted from the
+    totals it was added to.  Each trigger rewrites the whole (small) result table from
+    the state store.
     """
-    appended = spark.readStream.schema(INTAKE_STORE).parquet(store.folder)
-    totals = accepted_revenue(appended, key)
+    added = spark.readStream.schema(STORED).parquet(store.rows_folder).withColumn("sign", F.lit(1))
+    removed = spark.readStream.schema(STORED).parquet(store.retracted_folder).withColumn("sign", F.lit(-1))
+    totals = added.unionByName(removed).groupBy(key).agg(
+        F.sum("sign").cast("bigint").alias("orders"),
+        exact_sum(F.col("sign") * F.col("quantity") * F.col("unit_price")).alias("revenue"),
+    )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_folder)
+        batch.where(F.col("orders") > 0).write.mode("overwrite").parquet(result_folder)
 
     writer = (totals.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))

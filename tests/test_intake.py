@@ -153,3 +153,20 @@ def test_utc_day_ignores_session_zone(spark, tz):
         assert intake.store_daily(store).first()["day"] == dt.date(2025, 1, 2)
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_late_smaller_seq_takes_the_id_over(spark):
+    folder = new_run_folder(spark, "test-intake-late")
+    store = empty_store(spark, folder)
+    log = OutcomeLog(spark, f"{folder}/outcomes")
+    later = [(5, payload(5, order_id="WEB-X", customer_id="LATER"))]
+    earlier = [(3, payload(3, order_id="WEB-X", customer_id="EARLIER")), (4, payload(4, order_id="WEB-X"))]
+    run_batch(submissions(spark, later), store, log, "b1")
+    first = {r["seq"]: r["status"] for r in log.read().collect()}
+    assert first == {5: "accepted"}
+    for _ in range(2):
+        run_batch(submissions(spark, earlier), store, log, "b2")
+        current = {r["seq"]: (r["status"], r["reason"]) for r in log.read().collect()}
+        assert current == {3: ("accepted", None), 4: ("duplicate", "duplicate_id"), 5: ("duplicate", "duplicate_id")}
+        stored = store.read().collect()
+        assert [(r["order_id"], r["customer_id"]) for r in stored] == [("WEB-X", "EARLIER")]

@@ -39,19 +39,20 @@ def test_intake_stream_matches_batch_across_restart(spark, small_folder, work):
     subs = tables.order_submissions(spark, small_folder)
     store_base = tables.intake_store(spark, small_folder)
     inbox = f"{work}/inbox"
-    # Three deliveries in seq order; the second repeats a message of the first.
-    write_part(subs.where("seq < 200"), inbox, "part=1")
+    # Three deliveries out of seq order: later files hold smaller seqs, and the second
+    # repeats messages of the first.
+    write_part(subs.where("seq >= 300"), inbox, "part=1")
     write_part(subs.where("seq >= 150 AND seq < 350"), inbox, "part=2")
     store = IntakeStore(spark, f"{work}/store", base=store_base)
     log = OutcomeLog(spark, f"{work}/outcomes")
     checkpoint = f"{work}/checkpoint"
     finish(start_intake(stream_folder(spark, inbox, SUBMISSIONS, 1), store, log, checkpoint))
-    write_part(subs.where("seq >= 350"), inbox, "part=3")
+    write_part(subs.where("seq < 150"), inbox, "part=3")
     finish(start_intake(stream_folder(spark, inbox, SUBMISSIONS, 1), store, log, checkpoint))
 
     batch = intake.evaluate(subs, store_base.select("order_id"))
     assert sorted_rows(intake.outcomes(log.read())) == sorted_rows(intake.outcomes(batch))
-    appended = store.appended().drop("batch")
+    appended = store.appended().drop("batch", "seq")
     assert sorted_rows(appended) == sorted_rows(intake.accepted_rows(batch))
     assert appended.groupBy("order_id").count().where("count > 1").count() == 0
 
