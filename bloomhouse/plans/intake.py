@@ -49,9 +49,16 @@ class OutcomeLog:
             rows = rows.where(F.col("batch") != F.lit(exclude))
         return rows
 
-    def read(self, exclude: str | None = None) -> DataFrame:
-        """The current outcome of every seq: its record from the latest batch that wrote one."""
-        latest = self.records(exclude).groupBy("seq").agg(
+    def read(self, exclude: str | None = None, order_ids: DataFrame | None = None) -> DataFrame:
+        """The current outcome of every seq: its record from the latest batch that wrote one.
+
+        With `order_ids`, only records of those order ids are considered (a semi join that
+        keeps a micro-batch's lookup proportional to the batch, not to the whole log).
+        """
+        records = self.records(exclude)
+        if order_ids is not None:
+            records = records.join(order_ids, "order_id", "left_semi")
+        latest = records.groupBy("seq").agg(
             F.max_by(F.struct(*[f.name for f in EVALUATED.fields if f.name != "seq"]), "batch").alias("r"))
         return latest.select("seq", "r.*")
 
@@ -73,7 +80,9 @@ def run_batch(submissions: DataFrame, store: IntakeStore, log: OutcomeLog, name:
     """
     seen = log.records(exclude=name).select("seq")
     fresh = submissions.join(seen, "seq", "left_anti")
-    before = log.read(exclude=name).where(F.col("status") == "accepted").select("order_id", "seq", "received_at")
+    batch_ids = intake.parse_submissions(fresh).select("order_id").where(F.col("order_id").isNotNull())
+    before = log.read(exclude=name, order_ids=batch_ids).where(F.col("status") == "accepted").select(
+        "order_id", "seq", "received_at")
     evaluated, overridden = intake.evaluate_after(fresh, store.base_ids(), before)
     demoted = overridden.select(
         "seq", "received_at", "order_id", F.lit("duplicate").alias("status"), F.lit("duplicate_id").alias("reason"),
@@ -85,6 +94,10 @@ def run_batch(submissions: DataFrame, store: IntakeStore, log: OutcomeLog, name:
     written = log.batch(name)
     own = written.where(~F.col("overrides"))
     store.append(intake.accepted_rows(own, with_seq=True), name)
-    withdrawn = store.appended(exclude=name).join(written.where("overrides").select("seq"), "seq", "left_semi")
+    demoted_seqs = written.where("overrides").select("seq")
+    if demoted_seqs.limit(1).count() > 0:
+        withdrawn = store.appended(exclude=name).join(demoted_seqs, "seq", "left_semi")
+    else:
+        withdrawn = store.appended(exclude=name).limit(0)
     store.retract(withdrawn.drop("batch"), name)
     return intake.outcomes(own)
