@@ -87,23 +87,41 @@ def evaluate(submissions: DataFrame, stored_ids: DataFrame) -> DataFrame:
     return evaluated
 
 
+def _accepted_before(history: DataFrame, order_ids: DataFrame) -> DataFrame:
+    """(order_id, seq, received_at) of earlier submissions whose current outcome is accepted.
+
+    `history` holds outcome records (seq, order_id, status, received_at, batch); a seq's
+    current outcome is its record from the latest batch.  Only records of `order_ids` are
+    read, so the lookup grows with the batch, not with the history.
+    """
+    relevant = history.join(order_ids, "order_id", "left_semi")
+    current = relevant.groupBy("seq").agg(
+        F.max_by(F.struct("order_id", "status", "received_at"), "batch").alias("r"))
+    return current.where(F.col("r.status") == "accepted").select(
+        F.col("r.order_id").alias("order_id"), "seq", F.col("r.received_at").alias("received_at"))
+
+
 def evaluate_after(submissions: DataFrame, stored_ids: DataFrame,
-                   accepted_before: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
-    """Evaluate submissions that follow earlier, already accepted ones.
+                   history: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
+    """Evaluate submissions that follow earlier ones, whose outcome records are `history`.
 
-    `accepted_before` (order_id, seq, received_at) lists submissions accepted by earlier
-    runs.  A valid submission with a smaller seq than the earlier acceptance of its order id
-    was sent first, so it wins: it is accepted, and the earlier acceptance is returned in
-    the second result to be turned into a duplicate.  Ids in `stored_ids` are taken for good.
+    A valid submission with a smaller seq than an earlier acceptance of its order id was
+    sent first, so it wins: it is accepted, and the earlier acceptance is returned in the
+    second result to be turned into a duplicate.  Ids in `stored_ids` are taken for good.
     """
-    checked = validate(parse_submissions(submissions))
+    return judge(validate(parse_submissions(submissions)), stored_ids, history)
+
+
+def judge(checked: DataFrame, stored_ids: DataFrame,
+          history: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
+    """`evaluate_after` for submissions already passed through `validate`."""
     valid = checked.where(F.col("reason").isNull())
     first = valid.groupBy("order_id").agg(F.min("seq").alias("seq"))
     free = first.join(stored_ids.select("order_id"), "order_id", "left_anti")
     overridden = None
-    if accepted_before is not None:
-        before = accepted_before.select("order_id", F.col("seq").alias("seq_before"),
-                                        F.col("received_at").alias("received_before"))
+    if history is not None:
+        before = _accepted_before(history, first.select("order_id")).select(
+            "order_id", F.col("seq").alias("seq_before"), F.col("received_at").alias("received_before"))
         free = free.join(before, "order_id", "left")
         overridden = free.where(F.col("seq_before").isNotNull() & (F.col("seq") < F.col("seq_before"))).select(
             F.col("seq_before").alias("seq"), F.col("received_before").alias("received_at"), "order_id")

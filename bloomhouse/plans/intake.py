@@ -8,6 +8,7 @@ written to a partition named after the batch with overwrite, which makes a
 retried batch idempotent.
 """
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,16 +50,9 @@ class OutcomeLog:
             rows = rows.where(F.col("batch") != F.lit(exclude))
         return rows
 
-    def read(self, exclude: str | None = None, order_ids: DataFrame | None = None) -> DataFrame:
-        """The current outcome of every seq: its record from the latest batch that wrote one.
-
-        With `order_ids`, only records of those order ids are considered (a semi join that
-        keeps a micro-batch's lookup proportional to the batch, not to the whole log).
-        """
-        records = self.records(exclude)
-        if order_ids is not None:
-            records = records.join(order_ids, "order_id", "left_semi")
-        latest = records.groupBy("seq").agg(
+    def read(self, exclude: str | None = None) -> DataFrame:
+        """The current outcome of every seq: its record from the latest batch that wrote one."""
+        latest = self.records(exclude).groupBy("seq").agg(
             F.max_by(F.struct(*[f.name for f in EVALUATED.fields if f.name != "seq"]), "batch").alias("r"))
         return latest.select("seq", "r.*")
 
@@ -80,10 +74,10 @@ def run_batch(submissions: DataFrame, store: IntakeStore, log: OutcomeLog, name:
     """
     seen = log.records(exclude=name).select("seq")
     fresh = submissions.join(seen, "seq", "left_anti")
-    batch_ids = intake.parse_submissions(fresh).select("order_id").where(F.col("order_id").isNotNull())
-    before = log.read(exclude=name, order_ids=batch_ids).where(F.col("status") == "accepted").select(
-        "order_id", "seq", "received_at")
-    evaluated, overridden = intake.evaluate_after(fresh, store.base_ids(), before)
+    # The parsed and validated batch feeds the winners, the history lookup and the overrides;
+    # it is kept for the duration of the run (recomputed from its lineage if a block is lost).
+    checked = intake.validate(intake.parse_submissions(fresh)).persist(StorageLevel.MEMORY_AND_DISK)
+    evaluated, overridden = intake.judge(checked, store.base_ids(), log.records(exclude=name))
     demoted = overridden.select(
         "seq", "received_at", "order_id", F.lit("duplicate").alias("status"), F.lit("duplicate_id").alias("reason"),
         F.array().cast("array<string>").alias("missing"),
@@ -100,4 +94,5 @@ def run_batch(submissions: DataFrame, store: IntakeStore, log: OutcomeLog, name:
     else:
         withdrawn = store.appended(exclude=name).limit(0)
     store.retract(withdrawn.drop("batch"), name)
+    checked.unpersist()
     return intake.outcomes(own)
