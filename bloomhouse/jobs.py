@@ -14,7 +14,7 @@ from bloomhouse.operators.staging import stage_customers, stage_orders, stage_pr
 from bloomhouse.plans import approx, clusters, forecast, kpis
 from bloomhouse.plans.warehouse import Star, build_star
 from bloomhouse.plans.intake import OutcomeLog, run_batch
-from bloomhouse.plans.pipeline import Warehouse
+from bloomhouse.plans.pipeline import Warehouse, write_star
 from bloomhouse.schemas import INTAKE_STORE, LANDING_LINES, RAW_ORDER_COLUMNS, SUBMISSIONS
 from bloomhouse.sources import landing, tables
 from bloomhouse.sources.intake_store import IntakeStore
@@ -36,34 +36,56 @@ def star_from(spark: SparkSession, folder: str) -> Star:
     )
 
 
-# Staging and the star schema.
+def _written(spark: SparkSession, tables_to_write: dict[str, DataFrame], purpose: str) -> dict[str, DataFrame]:
+    """Write each DataFrame as a table in a new run folder and return the tables read back."""
+    run = new_run_folder(spark, purpose)
+    out = {}
+    for name, df in tables_to_write.items():
+        df.write.mode("overwrite").parquet(f"{run}/{name}")
+        out[name] = spark.read.parquet(f"{run}/{name}")
+    return out
+
+
+# Staging and the star schema.  These jobs write their tables (staged tables with their
+# quarantine, dimensions, the fact) into a new run folder and return the written table.
 
 def staged_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return stage_orders(tables.raw_orders(spark, folder))
+    raw = tables.raw_orders(spark, folder)
+    return _written(spark, {"quarantine_orders": quality.quarantined_orders(raw), "orders": stage_orders(raw)},
+                    "staging")["orders"]
 
 
 def staged_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return stage_customers(tables.raw_customers(spark, folder))
+    raw = tables.raw_customers(spark, folder)
+    return _written(spark, {"customers": stage_customers(raw),
+                            "quarantine_customers": quality.quarantined_customers(raw)}, "staging")["customers"]
 
 
 def staged_products(spark: SparkSession, folder: str) -> DataFrame:
-    return stage_products(tables.raw_products(spark, folder))
+    raw = tables.raw_products(spark, folder)
+    return _written(spark, {"products": stage_products(raw),
+                            "quarantine_products": quality.quarantined_products(raw)}, "staging")["products"]
 
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
-    return star_ops.dim_date(staged_orders(spark, folder))
+    staged = stage_orders(tables.raw_orders(spark, folder))
+    return _written(spark, {"dim_date": star_ops.dim_date(staged)}, "star")["dim_date"]
 
 
 def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
-    return star_ops.dim_customer(staged_customers(spark, folder))
+    staged = stage_customers(tables.raw_customers(spark, folder))
+    return _written(spark, {"dim_customer": star_ops.dim_customer(staged)}, "star")["dim_customer"]
 
 
 def dim_product(spark: SparkSession, folder: str) -> DataFrame:
-    return star_ops.dim_product(staged_products(spark, folder))
+    staged = stage_products(tables.raw_products(spark, folder))
+    return _written(spark, {"dim_product": star_ops.dim_product(staged)}, "star")["dim_product"]
 
 
 def fact_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return star_from(spark, folder).fact
+    """The fact table, written with its dimensions and checked against them."""
+    s = star_from(spark, folder)
+    return write_star(spark, s.orders, s.customers, s.products, new_run_folder(spark, "star"))
 
 
 def fact_wide(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,11 +103,15 @@ def orphan_orders(spark: SparkSession, folder: str) -> DataFrame:
 # Landed CSV files.
 
 def raw_order_files(spark: SparkSession, folder: str) -> DataFrame:
-    return landing.load_order_files(tables.landing_lines(spark, folder))
+    """Raw orders from the landed files, written as the raw orders table."""
+    rows = landing.load_order_files(tables.landing_lines(spark, folder))
+    return _written(spark, {"raw_orders": rows}, "raw")["raw_orders"]
 
 
 def raw_customer_files(spark: SparkSession, folder: str) -> DataFrame:
-    return landing.load_customer_files(tables.landing_lines(spark, folder))
+    """Raw customers from the landed files, written as the raw customers table."""
+    rows = landing.load_customer_files(tables.landing_lines(spark, folder))
+    return _written(spark, {"raw_customers": rows}, "raw")["raw_customers"]
 
 
 # KPIs and reports.
@@ -234,7 +260,9 @@ def cleaning_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantined_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.quarantined_orders(tables.raw_orders(spark, folder))
+    """Quarantined raw orders, written as the quarantine table next to staging."""
+    rows = quality.quarantined_orders(tables.raw_orders(spark, folder))
+    return _written(spark, {"quarantine_orders": rows}, "staging")["quarantine_orders"]
 
 
 def filtered_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -315,7 +343,8 @@ def check_intake_store(spark: SparkSession, folder: str) -> DataFrame:
 
 def intake_unknown_keys(spark: SparkSession, folder: str) -> DataFrame:
     store = tables.intake_store(spark, folder).select("order_id", "customer_id", "sku")
-    matches = star_ops.key_matches(store, staged_customers(spark, folder), staged_products(spark, folder))
+    matches = star_ops.key_matches(store, stage_customers(tables.raw_customers(spark, folder)),
+                                   stage_products(tables.raw_products(spark, folder)))
     return matches.where(~F.col("customer_known") | ~F.col("sku_known"))
 
 

@@ -60,6 +60,31 @@ def _null_rows(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.where(cond)
 
 
+def write_star(spark: SparkSession, orders: DataFrame, customers: DataFrame, products: DataFrame,
+               folder: str) -> DataFrame:
+    """Write dim_date, dim_customer, dim_product and fact_orders under `folder`; returns the fact.
+
+    The fact is built from the written dimensions, and its foreign keys are checked
+    against them before it is returned.
+    """
+    def write(df: DataFrame, name: str) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    calendar, dim_c, dim_p = _together(
+        lambda: write(star_ops.dim_date(orders), "dim_date"),
+        lambda: write(star_ops.dim_customer(customers), "dim_customer"),
+        lambda: write(star_ops.dim_product(products), "dim_product"),
+    )
+    fact = write(star_ops.fact_orders(orders, dim_c, dim_p), "fact_orders")
+    _together(
+        lambda: _gate(star_ops.missing_foreign_keys(fact, dim_c, "customer_id"), "fact customer_id not in dim_customer"),
+        lambda: _gate(star_ops.missing_foreign_keys(fact, dim_p, "sku"), "fact sku not in dim_product"),
+        lambda: _gate(star_ops.missing_foreign_keys(fact, calendar, "date_id"), "fact date_id not in dim_date"),
+    )
+    return fact
+
+
 class Warehouse:
     """A warehouse folder holding the layers of every refresh run."""
 

@@ -28,8 +28,12 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     are hash-partitioned on `keys` (deterministic on retry, and only the key columns
     are pinned, so the scan still reads just the columns a job uses).
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    if splits >= cores:
         return df
     return df.repartition(cores, *keys)
 
