@@ -14,7 +14,7 @@ from bloomhouse.operators.staging import stage_customers, stage_orders, stage_pr
 from bloomhouse.plans import approx, clusters, forecast, kpis
 from bloomhouse.plans.warehouse import Star, build_star
 from bloomhouse.plans.intake import OutcomeLog, run_batch
-from bloomhouse.plans.pipeline import Warehouse, write_star
+from bloomhouse.plans.pipeline import Warehouse, together, write_star
 from bloomhouse.schemas import INTAKE_STORE, LANDING_LINES, RAW_ORDER_COLUMNS, SUBMISSIONS
 from bloomhouse.sources import landing, tables
 from bloomhouse.sources.intake_store import IntakeStore
@@ -39,11 +39,13 @@ def star_from(spark: SparkSession, folder: str) -> Star:
 def _written(spark: SparkSession, tables_to_write: dict[str, DataFrame], purpose: str) -> dict[str, DataFrame]:
     """Write each DataFrame as a table in a new run folder and return the tables read back."""
     run = new_run_folder(spark, purpose)
-    out = {}
-    for name, df in tables_to_write.items():
+
+    def write(name: str, df: DataFrame) -> DataFrame:
         df.write.mode("overwrite").parquet(f"{run}/{name}")
-        out[name] = spark.read.parquet(f"{run}/{name}")
-    return out
+        return spark.read.parquet(f"{run}/{name}")
+
+    written = together(*[(lambda n=n, d=d: write(n, d)) for n, d in tables_to_write.items()])
+    return dict(zip(tables_to_write, written))
 
 
 # Staging and the star schema.  These jobs write their tables (staged tables with their

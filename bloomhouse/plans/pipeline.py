@@ -46,7 +46,7 @@ def _gate(violations: DataFrame, what: str) -> None:
         raise RefreshFailed(f"{what}: {[r.asDict() for r in found]}")
 
 
-def _together(*calls):
+def together(*calls):
     """Run independent Spark actions at the same time (one job each) and return their results in order."""
     with ThreadPoolExecutor(max_workers=len(calls)) as pool:
         futures = [pool.submit(c) for c in calls]
@@ -71,13 +71,13 @@ def write_star(spark: SparkSession, orders: DataFrame, customers: DataFrame, pro
         df.write.mode("overwrite").parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    calendar, dim_c, dim_p = _together(
+    calendar, dim_c, dim_p = together(
         lambda: write(star_ops.dim_date(orders), "dim_date"),
         lambda: write(star_ops.dim_customer(customers), "dim_customer"),
         lambda: write(star_ops.dim_product(products), "dim_product"),
     )
     fact = write(star_ops.fact_orders(orders, dim_c, dim_p), "fact_orders")
-    _together(
+    together(
         lambda: _gate(star_ops.missing_foreign_keys(fact, dim_c, "customer_id"), "fact customer_id not in dim_customer"),
         lambda: _gate(star_ops.missing_foreign_keys(fact, dim_p, "sku"), "fact sku not in dim_product"),
         lambda: _gate(star_ops.missing_foreign_keys(fact, calendar, "date_id"), "fact date_id not in dim_date"),
@@ -123,13 +123,13 @@ class Warehouse:
         run_id = run_id or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
         _gate(quality.repeated_dimension_keys(raw_customers, raw_products), "repeated or NULL dimension keys")
 
-        raw_o, raw_c, raw_p = _together(
+        raw_o, raw_c, raw_p = together(
             lambda: self._write(raw_orders.select(*RAW_ORDER_COLUMNS), run_id, "raw", "orders"),
             lambda: self._write(raw_customers.select(*RAW_CUSTOMER_COLUMNS), run_id, "raw", "customers"),
             lambda: self._write(raw_products.select(*RAW_PRODUCT_COLUMNS), run_id, "raw", "products"),
         )
 
-        orders, customers, products, *_ = _together(
+        orders, customers, products, *_ = together(
             lambda: self._write(stage_orders(raw_o), run_id, "staging", "orders"),
             lambda: self._write(stage_customers(raw_c, check_keys=False), run_id, "staging", "customers"),
             lambda: self._write(stage_products(raw_p, check_keys=False), run_id, "staging", "products"),
@@ -137,19 +137,19 @@ class Warehouse:
             lambda: self._write(quality.quarantined_customers(raw_c), run_id, "staging", "quarantine_customers"),
             lambda: self._write(quality.quarantined_products(raw_p), run_id, "staging", "quarantine_products"),
         )
-        _together(
+        together(
             *[(lambda n=name, d=df: _gate(_null_rows(d, REQUIRED[n]), f"NULL in required column of staged {n}"))
               for name, df in [("orders", orders), ("customers", customers), ("products", products)]],
             lambda: _gate(quality.repeated_keys(orders, "order_id", "staged orders"), "repeated staged order_id"),
         )
 
-        calendar, dim_c, dim_p = _together(
+        calendar, dim_c, dim_p = together(
             lambda: self._write(star_ops.dim_date(orders), run_id, "consumption", "dim_date"),
             lambda: self._write(star_ops.dim_customer(customers), run_id, "consumption", "dim_customer"),
             lambda: self._write(star_ops.dim_product(products), run_id, "consumption", "dim_product"),
         )
         fact = self._write(star_ops.fact_orders(orders, dim_c, dim_p), run_id, "consumption", "fact_orders")
-        _together(
+        together(
             lambda: _gate(star_ops.missing_foreign_keys(fact, dim_c, "customer_id"),
                           "fact customer_id not in dim_customer"),
             lambda: _gate(star_ops.missing_foreign_keys(fact, dim_p, "sku"), "fact sku not in dim_product"),
