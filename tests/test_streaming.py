@@ -86,3 +86,20 @@ def test_landing_stream_binds_late_headers(spark, small_folder, work):
     loader = LandingLoader(spark, f"{work}/landing")
     finish(start_landing_load(stream_folder(spark, inbox, LANDING_LINES, 1), loader, f"{work}/cp"))
     assert sorted_rows(loader.read()) == sorted_rows(landing.load_order_files(lines))
+
+
+def test_replayed_micro_batches_change_nothing(spark, small_folder, work):
+    raw = tables.raw_orders(spark, small_folder)
+    table = IncrementalStagedOrders(spark, f"{work}/staged")
+    table.upsert(raw.where("order_date >= '2024'"), "b1")
+    table.upsert(raw.where("order_date < '2024' OR order_date IS NULL"), "b2")
+    once = sorted_rows(table.read())
+    table.upsert(raw.where("order_date < '2024' OR order_date IS NULL"), "b2")
+    assert sorted_rows(table.read()) == once == sorted_rows(stage_orders(raw))
+
+    lines = tables.landing_lines(spark, small_folder)
+    loader = LandingLoader(spark, f"{work}/landing")
+    loader.load(lines.where("line_no > 1"), 0)
+    loader.load(lines.where("line_no = 1"), 1)
+    loader.load(lines.where("line_no = 1"), 1)
+    assert sorted_rows(loader.read()) == sorted_rows(landing.load_order_files(lines))
