@@ -117,7 +117,10 @@ def judge(checked: DataFrame, stored_ids: DataFrame,
     """`evaluate_after` for submissions already passed through `validate`."""
     valid = checked.where(F.col("reason").isNull())
     first = valid.groupBy("order_id").agg(F.min("seq").alias("seq"))
-    free = first.join(stored_ids.select("order_id"), "order_id", "left_anti")
+    # The store can be far larger than a batch: keep only its ids that occur in the batch
+    # (a semi join whose small side Spark may broadcast), so the store is never shuffled.
+    taken = stored_ids.select("order_id").join(first.select("order_id"), "order_id", "left_semi")
+    free = first.join(taken, "order_id", "left_anti")
     overridden = None
     if history is not None:
         before = _accepted_before(history, first.select("order_id")).select(

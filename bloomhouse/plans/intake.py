@@ -72,7 +72,7 @@ def run_batch(submissions: DataFrame, store: IntakeStore, log: OutcomeLog, name:
     as a duplicate in this batch and its stored row is retracted.  Returns the outcomes of
     this batch's submissions.
     """
-    seen = log.records(exclude=name).select("seq")
+    seen = log.records(exclude=name).select("seq").join(submissions.select("seq"), "seq", "left_semi")
     fresh = submissions.join(seen, "seq", "left_anti")
     # The parsed and validated batch feeds the winners, the history lookup and the overrides;
     # it is kept for the duration of the run (recomputed from its lineage if a block is lost).
