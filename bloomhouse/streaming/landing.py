@@ -46,9 +46,11 @@ class LandingLoader:
         scoped = lines.select("file_name", "line_no", "line").where(F.col("file_name").startswith(PREFIX))
         file_headers(scoped, PREFIX, RAW_ORDER_COLUMNS).write.mode("overwrite").parquet(
             f"{self.headers}/batch={name}")
-        known = self.spark.read.schema(HEADERS).parquet(self.headers).where(F.col("batch") <= batch_id).drop("batch")
         pending = scoped.where((F.col("line_no") > 1) & (F.col("line") != "")).unionByName(
             self._waiting_after(batch_id - 1))
+        # Only the headers of files that have lines in this micro-batch are needed.
+        known = (self.spark.read.schema(HEADERS).parquet(self.headers).where(F.col("batch") <= batch_id)
+                 .drop("batch").join(pending.select("file_name"), "file_name", "left_semi"))
         bind_lines(pending, known, RAW_ORDER_COLUMNS).write.mode("overwrite").parquet(f"{self.raw}/batch={name}")
         pending.join(known.select("file_name"), "file_name", "left_anti").write.mode("overwrite").parquet(
             f"{self.waiting}/batch={name}")
