@@ -96,6 +96,11 @@ def test_replayed_micro_batches_change_nothing(spark, small_folder, work):
     once = sorted_rows(table.read())
     table.upsert(raw.where("order_date < '2024' OR order_date IS NULL"), "b2")
     assert sorted_rows(table.read()) == once == sorted_rows(stage_orders(raw))
+    assert table.compact() == "b2"
+    table.upsert(raw.where("order_date >= '2025'"), "b3")
+    assert sorted_rows(table.read()) == once
+    assert table.compact() == "b3"
+    assert sorted_rows(table.read()) == once
 
     lines = tables.landing_lines(spark, small_folder)
     loader = LandingLoader(spark, f"{work}/landing")
