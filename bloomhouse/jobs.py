@@ -3,7 +3,10 @@
 A folder holds Parquet tables named `<table>.parquet`: the raw feeds
 raw_orders, raw_customers and raw_products, the landed CSV lines landing_lines,
 the intake store intake_orders and the intake messages order_submissions.  Each
-job reads only the tables and columns it needs and returns a lazy DataFrame.
+job reads only the tables and columns it needs.  Reports return a lazy DataFrame;
+jobs whose purpose is to produce tables (loads, staging, the star, intake, streams,
+the refresh) write them into a new run folder under the shared checkpoint folder
+and return the written table.
 """
 
 from pyspark.sql import DataFrame, SparkSession

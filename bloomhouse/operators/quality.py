@@ -16,10 +16,12 @@ from bloomhouse.functions.parsing import (
     parse_iso_date,
     parse_money,
 )
+from bloomhouse.operators.star import key_matches
 from bloomhouse.operators.staging import (
     candidate_orders,
     classify_orders,
     latest_versions,
+    stage_orders,
     version_rank,
 )
 from bloomhouse.schemas import (
@@ -254,9 +256,6 @@ def order_flow(raw_orders: DataFrame, customers: DataFrame, products: DataFrame)
     """One row reconciling raw order rows with the fact: filtered, quarantined, superseded, staged,
     orphaned and fact counts, which always satisfy raw = filtered + quarantined + superseded + staged
     and staged = orphaned + fact."""
-    from bloomhouse.operators.star import key_matches
-    from bloomhouse.operators.staging import stage_orders
-
     counts = _order_rule_counts(raw_orders)
     flow = counts.select("raw_rows", "filtered", "quarantined", _superseded(counts))
     matches = key_matches(stage_orders(raw_orders).select("order_id", "customer_id", "sku"), customers, products)

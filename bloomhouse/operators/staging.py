@@ -13,11 +13,10 @@ that repeats millions of times costs one row per map task rather than one
 giant sorted partition.
 
 Dimension feeds are typed with one narrow projection each.  Their keys must be
-unique: a repeated key fails the job that reads the dimension.
+unique: the key column carries a check computed in one aggregation per key, so a
+repeated key fails the job that reads the dimension.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,7 +39,7 @@ from bloomhouse.schemas import (
 )
 
 
-def filter_rule(raw: DataFrame) -> Column:
+def filter_rule() -> Column:
     """The first staging filter a raw order row fails, or NULL when it passes all three."""
     return (
         F.when(F.col("unit_price").isNull() | (F.col("unit_price") == ""), F.lit("blank_price"))
@@ -76,7 +75,7 @@ def classify_orders(raw: DataFrame) -> DataFrame:
     A row with both `rule` and `reason` NULL is a staging candidate.
     """
     return (
-        raw.select(*RAW_ORDER_COLUMNS, filter_rule(raw).alias("rule"))
+        raw.select(*RAW_ORDER_COLUMNS, filter_rule().alias("rule"))
         .select("*", *[c.alias(n) for n, c in typed_order_columns().items()])
         .withColumn("reason", F.when(F.col("rule").isNull(), quarantine_reason()))
     )
@@ -205,21 +204,3 @@ def stage_products(raw: DataFrame, check_keys: bool = True) -> DataFrame:
     if check_keys:
         rows = unique_key_rows(rows, "sku", "raw_products", RAW_PRODUCT_COLUMNS)
     return classify_products(rows).where(~F.col("quarantined")).drop("quarantined")
-
-
-@dataclass
-class Staged:
-    """The three staged tables of one refresh."""
-
-    orders: DataFrame
-    customers: DataFrame
-    products: DataFrame
-
-
-def stage_all(raw_orders: DataFrame, raw_customers: DataFrame, raw_products: DataFrame,
-              check_keys: bool = True) -> Staged:
-    return Staged(
-        orders=stage_orders(raw_orders),
-        customers=stage_customers(raw_customers, check_keys),
-        products=stage_products(raw_products, check_keys),
-    )
