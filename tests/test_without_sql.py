@@ -97,3 +97,18 @@ def test_value_clusters_rank_by_spend(spark):
     assert len(out) == 40 and len({r["customer_id"] for r in out}) == 40
     top = {r["customer_id"] for r in out if r["cluster"] == 1}
     assert top == {f"C{c:02d}" for c in range(10)}
+
+
+def test_forecast_held_out_half_year(spark, data_root):
+    fact = jobs.star_from(spark, f"{data_root}/sf0.01").fact
+    train = fact.where(F.col("date_id") < "2025-01-01")
+    held_out = fact.where(F.col("date_id") >= "2025-01-01")
+    last_year = fact.where((F.col("date_id") >= "2024-01-01") & (F.col("date_id") < "2025-01-01"))
+    predicted = {r["channel"]: float(r["s"]) for r in forecast.monthly_revenue_forecast(train, horizon=6)
+                 .groupBy("channel").agg(F.sum("forecast_revenue").alias("s")).collect()}
+    actual = {r["channel"]: float(r["s"]) for r in held_out.groupBy("channel").agg(F.sum("revenue").alias("s")).collect()}
+    naive = {r["channel"]: float(r["s"]) / 2 for r in last_year.groupBy("channel").agg(F.sum("revenue").alias("s")).collect()}
+    for channel in ["retail", "wholesale", "ecommerce", "export"]:
+        error = abs(predicted[channel] - actual[channel]) / actual[channel]
+        assert error < 0.15
+        assert error < abs(naive[channel] - actual[channel]) / actual[channel]
