@@ -17,12 +17,10 @@ PASSED = ("of and to in on for with as at by from or und in den von zu mit für
 CHAIN = 2
 
 _BREAK = r"[^\p{L}\p{N}]+"
-_PASSED = "|".join(sorted(set(PASSED)))
-_ANCHOR = "|".join(ANCHORS)
-#: A break between words, with any words to pass over.
-_BETWEEN = f"{_BREAK}(?:(?:{_PASSED}){_BREAK})*"
-_CONTENT = f"(?!(?:{_ANCHOR})(?: |$))[^ ]+"
-_SPOT = f"(?<![^ ])(?:{_ANCHOR})" + f" {_CONTENT}" * CHAIN
+_ANCHOR, _PASSED = "|".join(ANCHORS), "|".join(sorted(set(PASSED)))
+_SKIP = f" (?:{_PASSED})(?= )"
+#: Up to nine words are passed over before each content word; the bound keeps the matcher's stack flat.
+_SPOT = f" (?:{_ANCHOR})" + f"(?:{_SKIP}){{0,9}} (?!(?:{_ANCHOR}|{_PASSED}) )[^ ]+" * CHAIN
 
 
 def signatures(text: Column) -> Column:
@@ -30,14 +28,17 @@ def signatures(text: Column) -> Column:
 
     A text without a chain has one signature, of all its words.  NULL, empty and wordless texts have none.
     """
-    plain = F.trim(F.regexp_replace(F.concat(F.lit(" "), F.lower(F.coalesce(text, F.lit("")))), _BETWEEN, " "))
-    return F.transform(F.array(plain), lambda words: F.when(words == "", F.array().cast("array<bigint>")).otherwise(
+    spaced = F.regexp_replace(F.concat(F.lit(" "), F.lower(F.coalesce(text, F.lit(""))), F.lit(" ")), _BREAK, " ")
+    return F.transform(F.array(spaced), lambda words: F.when(words == " ", F.array().cast("array<bigint>")).otherwise(
         _hashed(words, F.regexp_extract_all(words, F.lit(_SPOT), F.lit(0)))))[0]
 
 
 def _hashed(words: Column, spots: Column) -> Column:
+    def code(chain: Column) -> Column:
+        return F.xxhash64(F.regexp_replace(chain, _SKIP, "")).bitwiseAND(F.lit(0xFFFFFFFF))
+
     chosen = F.transform(F.array(spots), lambda s: F.when(F.size(s) > 0, s).otherwise(F.array(words)))[0]
-    return F.array_sort(F.array_distinct(F.transform(chosen, lambda s: F.xxhash64(s).bitwiseAND(F.lit(0xFFFFFFFF)))))
+    return F.array_sort(F.array_distinct(F.transform(chosen, code)))
 
 
 def fingerprint(signed: Column) -> Column:

@@ -4,7 +4,7 @@ import pytest
 
 #: Small documents made up for the tests: NULL and empty texts, copies, ties, one long text, unusual spaces.
 ODD_TEXTS = [None, "", " ", "one", "the cat sat on the mat", "the cat sat on the mat", "a  b\n\n c\t d ", "é" * 7,
-             "x\x85y\x1cz  ", "the quick brown fox " * 900, "<|endoftext|> it's 12345   ok", "\n"]
+             "x\x85y\x1cz  ", "the quick brown fox " * 900, "<|endoftext|> it's 12345   ok", "\n", "of and " * 9000]
 
 
 @pytest.fixture(scope="session")

@@ -7,7 +7,7 @@ from bloomhouse.llm import fingerprints as fp
 
 def test_chains_follow_anchors_and_pass_over_other_common_words(spark):
     text = "The cat, and of sat... on A mat of straw was the end"
-    chains = ["the cat sat", "a mat straw"]
+    chains = [" the cat sat", " a mat straw"]
     row = spark.createDataFrame([(text,)], "text string").select(
         fp.signatures(F.col("text")).alias("got"),
         F.array_sort(F.array(*[F.xxhash64(F.lit(c)).bitwiseAND(F.lit(0xFFFFFFFF)) for c in chains])).alias("want")).first()
