@@ -1,9 +1,9 @@
 """The corpus operators applied to the tables of a folder; each job is a function of (spark, folder)."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bloomhouse.llm import fingerprints, mixing, packing, sharding, wavelet
+from bloomhouse.llm import crossentropy, fingerprints, jaccard, mixing, neighbours, packing, quality, sharding, toxicity, wavelet
 from bloomhouse.llm.storage import table
 from bloomhouse.llm.tokens import tokenizer_path
 from bloomhouse.workspace import new_run_folder
@@ -40,3 +40,43 @@ def token_index(spark: SparkSession, folder: str) -> DataFrame:
 def edit_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """The fingerprint of every document, and how much of it stays after half of the text is exchanged."""
     return fingerprints.edit_report(table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest embeddings found for every hundredth embedding."""
+    vectors = table(spark, folder, "embeddings")
+    return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10)
+
+
+def benchmark_likeness(spark: SparkSession, folder: str) -> DataFrame:
+    """How much more each document resembles the benchmark passages than the corpus as a whole."""
+    docs = table(spark, folder, "documents")
+    return crossentropy.scored(docs, crossentropy.fit(docs, table(spark, folder, "benchmark")))
+
+
+def _held_out(parts: int, part: int) -> Column:
+    """Every so many documents, by a checksum of their id, are kept out of training to measure a classifier."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part
+
+
+def _decided(scores: DataFrame, held_out: Column) -> DataFrame:
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity score of every document; a quarter of the labels is held out."""
+    docs, held_out = table(spark, folder, "documents"), _held_out(4, 2)
+    network = toxicity.fit(docs, table(spark, folder, "labels"), usable=~held_out)
+    return _decided(toxicity.scored(docs, network), held_out)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality score of every document; a fifth of the labels is held out."""
+    docs, held_out = table(spark, folder, "documents"), _held_out(5, 0)
+    ensemble = quality.fit(docs, table(spark, folder, "labels"), usable=~held_out)
+    return _decided(quality.scored(docs, ensemble), held_out)
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to, by shared word 5-grams."""
+    return jaccard.linked_groups(table(spark, folder, "documents"))
