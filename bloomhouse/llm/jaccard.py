@@ -261,3 +261,9 @@ def linked_groups(docs: DataFrame) -> DataFrame:
     smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     alone = sets.where(F.col("n_shingles") == 0).select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     return grouped.join(smallest, "component").select("doc_id", "n_shingles", "component_id").unionAll(alone)
+
+
+def one_of_each(docs: DataFrame) -> DataFrame:
+    """The rows of `docs` without near copies: of each group the document with the smallest doc_id stays."""
+    kept = written(linked_groups(docs).where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct(), "kept")
+    return docs.join(kept, "doc_id", "left_semi").unionAll(docs.where(F.col("doc_id").isNull()))

@@ -72,6 +72,24 @@ def _thresholds(docs: DataFrame, targets: DataFrame) -> DataFrame:
     return ends.select("source_key", "repeats", "below")
 
 
+def _keyed(docs: DataFrame, seed: int) -> DataFrame:
+    key = F.when(F.col("source").isNull(), F.lit("1")).otherwise(F.concat(F.lit("0"), F.col("source")))
+    return docs.withColumns({"source_key": key, "hash": F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(DIGIT ** LEVELS))})
+
+
+def _planned(docs: DataFrame, weights: tuple[int, ...], seed: int) -> tuple[DataFrame, DataFrame]:
+    """doc_id, source_key, hash and size of the documents, and for each source its size, target and thresholds."""
+    sized = written(_keyed(docs, seed).select("doc_id", "source_key", "hash", word_count(F.col("text")).alias("size")), "mix")
+    targets = source_targets(sized.groupBy("source_key").agg(F.sum("size").alias("source_size")), weights)
+    return sized, written(targets.join(_thresholds(sized, targets), "source_key"), "mix-plan")
+
+
+def _copies() -> Column:
+    once_more = F.when(F.col("hash") < F.col("below"), 1).otherwise(0)
+    # A source that gets all it may has no budget left, but empty documents would still fit.
+    return F.least(F.lit(MOST_REPEATS), F.col("repeats") + once_more).cast("int")
+
+
 def mixed(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), seed: int = 0) -> DataFrame:
     """How often the mix takes each document of `docs` (doc_id, text, source).
 
@@ -80,13 +98,13 @@ def mixed(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), seed: int = 0)
     A source misses its target by half a document at most, the one at the threshold; documents that
     share a doc_id share its hash and go in together.  No documents give no rows.
     """
-    key = F.when(F.col("source").isNull(), F.lit("1")).otherwise(F.concat(F.lit("0"), F.col("source")))
-    sized = written(docs.select("doc_id", key.alias("source_key"), word_count(F.col("text")).alias("size"),
-                                F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(DIGIT ** LEVELS)).alias("hash")), "mix")
-    targets = source_targets(sized.groupBy("source_key").agg(F.sum("size").alias("source_size")), weights)
-    plan = written(targets.join(_thresholds(sized, targets), "source_key"), "mix-plan")
-    # A source that gets all it may has no budget left, but empty documents would still fit.
-    copies = F.least(F.lit(MOST_REPEATS), F.col("repeats") + F.when(F.col("hash") < F.col("below"), 1).otherwise(0))
-    return sized.join(plan, "source_key").select(
-        "doc_id", "size", "source_size", "target", copies.cast("int").alias("copies"),
-        (copies * F.col("size")).cast("long").alias("taken"))
+    sized, plan = _planned(docs, weights, seed)
+    return sized.join(plan, "source_key").withColumn("copies", _copies()).select(
+        "doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def mixture(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), seed: int = 0) -> DataFrame:
+    """The mix itself: the rows of `docs`, each as often as `mixed` takes it.  Texts are not shuffled by document."""
+    plan = _planned(docs, weights, seed)[1].select("source_key", "repeats", "below")
+    taken = _keyed(docs, seed).join(plan, "source_key").withColumn("copy", F.explode(F.array_repeat(F.lit(1), _copies())))
+    return taken.select(*docs.columns)

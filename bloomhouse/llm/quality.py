@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from bloomhouse.llm.samples import labelled_sample
 from bloomhouse.llm.text import word_hashes
@@ -119,13 +120,14 @@ class RuleEnsemble:
         weights, offset = lasso(np.column_stack([_holds(r, x) for r in rules]), labels)
         return cls([(r, float(w)) for r, w in zip(rules, weights, strict=True) if abs(w) > 1e-6], offset)
 
-    def column(self) -> Column:
-        """The score, 0 to 1, as an expression over the columns of STATISTICS."""
+    def column(self, prefix: str = "") -> Column:
+        """The score, 0 to 1, as an expression over the columns of STATISTICS, with `prefix` before their names."""
         total = F.lit(self.offset)
         for rule, weight in self.rules:
             holds = F.lit(True)
             for name, above, value in rule:
-                holds &= F.col(name) > value if above else F.col(name) <= value
+                statistic = F.col(prefix + name)
+                holds &= statistic > value if above else statistic <= value
             total += F.when(holds, F.lit(weight)).otherwise(F.lit(0.0))
         return 1 / (1 + F.exp(-total))
 
@@ -140,14 +142,24 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None, each:
                             sample["label"].to_numpy(float))
 
 
-def scored(docs: DataFrame, ensemble: RuleEnsemble) -> DataFrame:
-    """doc_id, the statistics, and score: how likely a document is of good quality."""
+def measured(docs: DataFrame, prefix: str = "") -> DataFrame:
+    """`docs` with the columns of STATISTICS, `prefix` before their names."""
+    text = docs.columns.index("text")
+    names = [prefix + name for name in STATISTICS]
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = text_statistics(batch.column(1)).T
-            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, columns)], ["doc_id", *STATISTICS])
+            statistics = map(pa.array, text_statistics(batch.column(text)).T)
+            yield pa.RecordBatch.from_arrays([*batch.columns, *statistics], [*batch.schema.names, *names])
+
+    return docs.mapInArrow(measure, StructType([*docs.schema, *[StructField(n, DoubleType()) for n in names]]))
+
+
+def scored(docs: DataFrame, ensemble: RuleEnsemble) -> DataFrame:
+    """doc_id, the statistics, and score: how likely a document is of good quality."""
+    return measured(docs.select("doc_id", "text")).withColumn("score", ensemble.column()).drop("text")
+
 
-    schema = "doc_id long, " + ", ".join(f"{name} double" for name in STATISTICS)
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(measure, schema).withColumn(
-        "score", ensemble.column())
+def good(docs: DataFrame, ensemble: RuleEnsemble, least: float = 0.3) -> DataFrame:
+    """The rows of `docs` with a score of `least` or more, with all their columns."""
+    return measured(docs, "_text_").where(ensemble.column("_text_") >= least).select(*docs.columns)

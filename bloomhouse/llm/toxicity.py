@@ -175,3 +175,21 @@ def scored(docs: DataFrame, net: Network | None) -> DataFrame:
     for language, value in (net.thresholds if net else {}).items():
         least = F.when(F.col("lang") == language, F.lit(value)).otherwise(least)
     return found.select("doc_id", "score", (F.col("score") >= least).alias("toxic"))
+
+
+def without_toxic(docs: DataFrame, net: Network | None) -> DataFrame:
+    """The rows of `docs` that don't count as toxic, with all their columns.  NULL and empty texts stay."""
+    text, lang = docs.columns.index("text"), docs.columns.index("lang") if "lang" in docs.columns else None
+    shared = docs.sparkSession.sparkContext.broadcast(net)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value
+        for batch in batches:
+            languages = batch.column(lang).to_pylist() if lang is not None else [None] * batch.num_rows
+            texts = batch.column(text)
+            least = [model.thresholds.get(x, THRESHOLD) if model else 1.0 for x in languages]
+            clean = [not texts[i].as_py() or model is None or model.score(w) < least[i]
+                     for i, w in enumerate(_words(texts))]
+            yield batch.filter(pa.array(clean, pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
