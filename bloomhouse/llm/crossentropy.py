@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bloomhouse.llm.text import word_hashes
+from bloomhouse.llm.text import slices, word_hashes
 
 #: Words and pairs that the models keep; other words are one unknown word.
 VOCABULARY, PAIRS = 20_000, 500_000
@@ -32,7 +32,7 @@ def _counted(texts: DataFrame, keys: Callable[[pa.Array], Iterator[np.ndarray]])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, held = [], 0
-        for batch in batches:
+        for batch in slices(batches):
             for part in keys(batch.column(0)):
                 parts.append(part)
                 held += part.size
@@ -117,7 +117,7 @@ def scored(docs: DataFrame, models: Models) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(models)  # about 15 MB at most
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             rows = []
             for _, hashes, ends in word_hashes(batch.column(1)):
                 codes = shared.value.codes(hashes)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from bloomhouse.llm.numbering import numbered
 from bloomhouse.llm.storage import written
+from bloomhouse.llm.text import slices
 from bloomhouse.llm.tokens import encoder
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -32,7 +33,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int, end_id: int) -> Dat
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer).encode
-        for batch in batches:
+        for batch in slices(batches, 2000):
             rows = []
             ids = encode([t or "" for t in batch.column(1).to_pylist()])
             for doc, data in zip(batch.column(0).to_pylist(), ids, strict=True):

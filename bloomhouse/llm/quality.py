@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from bloomhouse.llm.samples import labelled_sample
-from bloomhouse.llm.text import word_hashes
+from bloomhouse.llm.text import slices, word_hashes
 
 SAMPLE, TREES, DEPTH, LEAST = 1500, 20, 3, 10
 
@@ -148,7 +148,7 @@ def measured(docs: DataFrame, prefix: str = "") -> DataFrame:
     names = [prefix + name for name in STATISTICS]
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             statistics = map(pa.array, text_statistics(batch.column(text)).T)
             yield pa.RecordBatch.from_arrays([*batch.columns, *statistics], [*batch.schema.names, *names])
 

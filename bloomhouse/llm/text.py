@@ -22,6 +22,13 @@ UNSPACED = ~_SPACE
 ALPHANUMERIC = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that what a task derives from a batch of long texts stays small."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 @lru_cache(maxsize=2)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     made = []

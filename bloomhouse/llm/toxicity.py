@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bloomhouse.llm.samples import labelled_sample
-from bloomhouse.llm.text import ALPHANUMERIC, word_hashes
+from bloomhouse.llm.text import ALPHANUMERIC, slices, word_hashes
 
 #: A stem is a word cut to so many bytes.
 STEMS = (4, 5)
@@ -164,7 +164,7 @@ def scored(docs: DataFrame, net: Network | None) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        for batch in batches:
+        for batch in slices(batches):
             values = [0.0 if model is None else model.score(w) for w in _words(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values, pa.float64()), batch.column(2)],
                                              ["doc_id", "score", "lang"])
@@ -184,7 +184,7 @@ def without_toxic(docs: DataFrame, net: Network | None) -> DataFrame:
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        for batch in batches:
+        for batch in slices(batches):
             languages = batch.column(lang).to_pylist() if lang is not None else [None] * batch.num_rows
             texts = batch.column(text)
             least = [model.thresholds.get(x, THRESHOLD) if model else 1.0 for x in languages]

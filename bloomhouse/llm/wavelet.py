@@ -16,6 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bloomhouse.llm.text import slices
 from bloomhouse.llm.tokens import encoder
 
 #: Tokens after which a matrix is closed, and bits for each running count.
@@ -137,7 +138,7 @@ def write_index(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0) ->
                    "planes": [p.tobytes() for p in m.planes], "counts": [c.tobytes() for c in m.counts]}
             return pa.RecordBatch.from_pylist([row], _ARROW)
 
-        for batch in batches:
+        for batch in slices(batches, 2000):
             keys, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
             for key, data in zip(keys, encode([t or "" for t in texts]), strict=True):
                 ids.append(key)
