@@ -63,7 +63,7 @@ def test_mix_meets_its_targets(spark, odd_documents):
     texts = [("w " * (1 + i * 7919 % 40), f"s{i % 7}" if i % 11 else None) for i in range(3000)]
     many = spark.createDataFrame([(i, t, s if s != "s3" or i < 200 else "s4") for i, (t, s) in enumerate(texts)],
                                  "doc_id long, text string, source string")
-    for docs, near in ((many, 41), (odd_documents, 3700)):
+    for docs in (many, odd_documents):
         source = {r.doc_id: r.source for r in docs.select("doc_id", "source").collect()}
         words = {r.doc_id: len(re.findall(r"[^\x20\x09-\x0D]+", r.text or "")) for r in docs.collect()}
         sizes, taken = Counter(), Counter()
@@ -77,7 +77,7 @@ def test_mix_meets_its_targets(spark, odd_documents):
             assert r.target == pytest.approx(want[source[r.doc_id]])
             assert r.taken == r.copies * r.size and 0 <= r.copies <= 3
             taken[source[r.doc_id]] += r.taken
-        assert all(abs(taken[s] - want[s]) <= near for s in sizes)
+        assert all(abs(taken[s] - want[s]) <= max(words.values()) / 2 for s in sizes)
     assert mixing.mixed(odd_documents.limit(0)).count() == 0
 
 
