@@ -3,34 +3,35 @@
 Raw feeds carry every value as text.  Each parser first checks the shape of the
 text with a regular expression and only then casts, so the result is the same
 whether or not the session runs in ANSI mode, and a value that does not parse
-yields NULL instead of failing the job.
+yields NULL instead of failing the job.  Patterns end with \\z, which, unlike $, does not
+allow a line break after the value.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An integer, optionally signed, optionally surrounded by ASCII spaces.
-INT_TEXT = r"^ *[+-]?[0-9]+ *$"
+INT_TEXT = r"^ *[+-]?[0-9]+ *\z"
 # An integer text whose value is zero or negative.
-NON_POSITIVE_INT_TEXT = r"^ *(-[0-9]+|[+]?0+) *$"
+NON_POSITIVE_INT_TEXT = r"^ *(-[0-9]+|[+]?0+) *\z"
 # A plain decimal number: optional sign, digits, optional fraction; no spaces or exponent.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 # A finite decimal number as submitted through intake: spaces around it and an exponent are allowed.
-INTAKE_DECIMAL = r"^ *[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)? *$"
+INTAKE_DECIMAL = r"^ *[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)? *\z"
 # A negative number: a minus sign and at least one non-zero digit before any exponent.
 NEGATIVE_DECIMAL = r"^ *-[0-9.]*[1-9]"
 # The date shape accepted by the order filter: starts with YYYY-MM-DD, month 01-12, day 01-31.
 DATE_SHAPE = r"^[0-9]{4}-(0[1-9]|1[0-2])-(0[1-9]|[12][0-9]|3[01])"
 # A whole ISO date, optionally followed by ' ' or 'T' and a time of day hh:mm:ss.
-ISO_DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?$"
+ISO_DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
 # An intake date: exactly year-month-day with a 4-digit year and 1-2 digit month and day.
-INTAKE_DATE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+INTAKE_DATE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 # Unicode white space, as stripped from intake fields before the required-field test.
 UNICODE_SPACE = (
     r"[\t\n\x{0B}\f\r \x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
-BLANK_TEXT = r"^" + UNICODE_SPACE + r"*$"
+BLANK_TEXT = r"^" + UNICODE_SPACE + r"*\z"
 
 
 def parse_int_text(text: Column) -> Column:

@@ -17,11 +17,11 @@ def _month_index(year, month):
     return year.cast("int") * 12 + month.cast("int") - 1
 
 
-def monthly_revenue_forecast(fact: DataFrame, horizon: int = 6, min_months: int = 3) -> DataFrame:
+def monthly_revenue_forecast(fact: DataFrame, horizon: int = 6, trend_months: int = 3) -> DataFrame:
     """Forecast revenue per channel for the `horizon` months after the last month with sales.
 
     Forecasts are not negative: a falling trend bottoms out at zero.
-    Channels with fewer than `min_months` months of history get no forecast.
+    Channels with fewer than `trend_months` months of history are forecast from their mean.
     Columns: channel, year, month, forecast_revenue decimal(38,2), history_months.
     """
     monthly = (
@@ -30,11 +30,11 @@ def monthly_revenue_forecast(fact: DataFrame, horizon: int = 6, min_months: int
         .withColumn("t", _month_index(F.col("year"), F.col("month")))
     )
     fit = monthly.groupBy("channel").agg(
-        F.regr_slope("revenue", "t").alias("slope"),
-        F.regr_intercept("revenue", "t").alias("intercept"),
+        F.when(F.count(F.lit(1)) >= trend_months, F.regr_slope("revenue", "t")).alias("slope"),
+        F.when(F.count(F.lit(1)) >= trend_months, F.regr_intercept("revenue", "t")).alias("intercept"),
         F.count(F.lit(1)).alias("history_months"),
         F.avg("revenue").alias("mean_revenue"),
-    ).where(F.col("history_months") >= min_months)
+    )
     last_t = monthly.agg(F.max("t").alias("last_t")).first()["last_t"]
     fitted = monthly.join(fit, "channel").withColumn(
         "fitted", F.coalesce(F.col("intercept") + F.col("slope") * F.col("t"), F.col("mean_revenue")))
