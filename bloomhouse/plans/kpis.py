@@ -252,12 +252,12 @@ def customer_order_span(fact: DataFrame) -> DataFrame:
 
 
 def customers_without_orders(fact: DataFrame, customers: DataFrame) -> DataFrame:
-    return customers.join(fact.select("customer_id"), "customer_id", "left_anti").select(
+    return customers.join(fact.select("customer_id").distinct(), "customer_id", "left_anti").select(
         "customer_id", "name", "country", "segment", "created_at")
 
 
 def products_without_sales(fact: DataFrame, products: DataFrame) -> DataFrame:
-    return products.join(fact.select("sku"), "sku", "left_anti").select("sku", "category", "cost", "active")
+    return products.join(fact.select("sku").distinct(), "sku", "left_anti").select("sku", "category", "cost", "active")
 
 
 def signup_cohort_revenue(fact: DataFrame, customers: DataFrame) -> DataFrame:
