@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from bloomhouse.llm.components import components
 from bloomhouse.llm.storage import written
-from bloomhouse.llm.text import mixed_bits, word_hashes
+from bloomhouse.llm.text import mixed_bits, slices, word_hashes
 
 WORDS = 5
 #: Similarity: 4 / 5.
@@ -56,7 +56,7 @@ def set_classes(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles and set_id: a hash of the whole set, equal for equal sets."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             sets = list(_sets(batch.column(1)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
@@ -75,19 +75,19 @@ def _frequencies(docs: DataFrame) -> np.ndarray:
 
     Tasks send their counters in slices that are added up in parallel; 4 MB reach the driver.
     """
-    slices = 64
+    parts = 64
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.int64)
-        for batch in batches:
+        for batch in slices(batches):
             for _, hashes, _ in _shingles(batch.column(0)):
                 counts += np.bincount((hashes % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
         if counts.any():
-            parts = [part.astype("<u4").tobytes() for part in np.split(counts, slices)]
-            yield pa.RecordBatch.from_arrays([pa.array(range(slices), pa.int32()), pa.array(parts)], ["slice", "counts"])
+            sent = [part.astype("<u4").tobytes() for part in np.split(counts, parts)]
+            yield pa.RecordBatch.from_arrays([pa.array(range(parts), pa.int32()), pa.array(sent)], ["slice", "counts"])
 
     def add(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS // slices, np.int64)
+        total = np.zeros(COUNTERS // parts, np.int64)
         for batch in batches:
             for part in batch.column(1):
                 total += np.frombuffer(part.as_buffer(), "<u4")
@@ -96,7 +96,7 @@ def _frequencies(docs: DataFrame) -> np.ndarray:
 
     rows = docs.select("text").mapInArrow(count, "slice int, counts binary").groupBy("slice").applyInArrow(
         add, "slice int, counts binary").collect()
-    out = np.zeros((slices, COUNTERS // slices), np.int64)
+    out = np.zeros((parts, COUNTERS // parts), np.int64)
     for row in rows:
         out[row["slice"]] = np.frombuffer(row["counts"], np.int64)
     return out.ravel()
@@ -116,7 +116,7 @@ def _rare_shingles(docs: DataFrame, ranks: Broadcast) -> DataFrame:
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for batch in batches:
+        for batch in slices(batches):
             found, ids, sizes = [], [], []
             for shingles in _sets(batch.column(0)):
                 n, own = len(shingles), _set_id(shingles)
@@ -192,14 +192,14 @@ def _compared(docs: DataFrame, classes: DataFrame, pairs: DataFrame, bitmaps: bo
     wanted = written(ends.join(classes, "set_id").select("set_id", "doc_id", "size"), "compared")
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             sets = _sets(batch.column(1))
             data = [(_bitmap(s) if bitmaps else s).tobytes() for s in sets]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(data, pa.binary())], ["doc_id", "data"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         test = _may_be_similar if bitmaps else _are_similar
-        for batch in batches:
+        for batch in slices(batches):
             columns = [batch.column(i).to_pylist() for i in range(2, 6)]
             yield batch.filter(pa.array([test(*x) for x in zip(*columns, strict=True)], pa.bool_())).select(["a", "b"])
 
