@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bloomhouse.llm.storage import written
 from bloomhouse.llm.text import slices, word_hashes
 
 #: Words and pairs that the models keep; other words are one unknown word.
@@ -48,11 +49,13 @@ def _counted(texts: DataFrame, keys: Callable[[pa.Array], Iterator[np.ndarray]])
 def _most_frequent(corpus: DataFrame, target: DataFrame, keep: int) -> tuple[np.ndarray, np.ndarray]:
     """The `keep` most frequent keys of both together, ascending, and their counts in each."""
     both = corpus.withColumn("m", F.lit(0).cast("long")).unionAll(target.select("key", F.lit(0).cast("long"), "n"))
-    rows = both.groupBy("key").agg(F.sum("n").alias("n"), F.sum("m").alias("m")).orderBy(
-        F.desc(F.col("n") + F.col("m")), "key").limit(keep).toPandas()
-    keys = rows["key"].to_numpy(np.int64).view(np.uint64)
+    most = both.groupBy("key").agg(F.sum("n").alias("n"), F.sum("m").alias("m")).orderBy(
+        F.desc(F.col("n") + F.col("m")), "key").limit(keep)
+    # Written first: a direct collect would bring every partition's candidates to the driver.
+    rows = written(most, "frequent").toArrow()
+    keys = rows["key"].to_numpy().astype(np.int64).view(np.uint64)
     order = np.argsort(keys)
-    return keys[order], rows[["n", "m"]].to_numpy(float)[order].T
+    return keys[order], np.array([rows[c].to_numpy() for c in ("n", "m")], float)[:, order]
 
 
 @dataclass
