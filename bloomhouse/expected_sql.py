@@ -7,7 +7,7 @@ and are used by the tests to check the Spark jobs.
 """
 
 from bloomhouse.operators import intake_sql, quality_sql, staging_sql
-from bloomhouse.plans import kpis_sql
+from bloomhouse.plans import history_sql, kpis_sql
 
 
 def expected_queries() -> dict[str, str]:
@@ -53,6 +53,8 @@ def expected_queries() -> dict[str, str]:
         "negative_margin_orders": kpis_sql.NEGATIVE_MARGIN_ORDERS_SQL,
         "revenue_year_over_year": kpis_sql.REVENUE_YEAR_OVER_YEAR_SQL,
         "cumulative_revenue_by_month": kpis_sql.CUMULATIVE_REVENUE_BY_MONTH_SQL,
+        "products_bought_together": kpis_sql.PRODUCTS_BOUGHT_TOGETHER_SQL,
+        "warehouse_run_history": history_sql.WAREHOUSE_RUN_HISTORY_SQL,
         "cleaning_report": quality_sql.CLEANING_REPORT_SQL,
         "quarantined_orders": quality_sql.QUARANTINED_ORDERS_SQL,
         "quarantined_customers": quality_sql.QUARANTINED_CUSTOMERS_SQL,

@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 TOTAL = "decimal(38,2)"
+LINE = "decimal(14,2)"
 WHOLE = "decimal(38,0)"
 
 
@@ -19,6 +20,14 @@ def exact_sum(col: Column | str) -> Column:
     return F.sum(c).cast(TOTAL)
 
 
+def line_amount(amount: Column, name: str, order_id: Column | str) -> Column:
+    """`amount` as decimal(14,2).  One that does not fit fails the job and names the order, in ANSI mode or not."""
+    fitting = amount.try_cast(LINE)
+    order = F.col(order_id) if isinstance(order_id, str) else order_id
+    error = F.raise_error(F.concat(F.lit(f"{name} of order "), F.coalesce(order, F.lit("NULL")), F.lit(" is too large")))
+    return F.when(amount.isNotNull() & fitting.isNull(), error.cast(LINE)).otherwise(fitting)
+
+
 def half_up_ratio(numerator: Column, denominator: Column, factor: int = 1, result_type: str = TOTAL) -> Column:
     """`factor` x numerator / denominator, rounded half away from zero to 2 places.
 

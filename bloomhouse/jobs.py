@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 
 from bloomhouse.operators import intake, quality, star as star_ops
 from bloomhouse.operators.staging import stage_customers, stage_orders, stage_products
-from bloomhouse.plans import approx, clusters, forecast, kpis
+from bloomhouse.plans import approx, clusters, forecast, history, kpis
 from bloomhouse.plans.warehouse import Star, build_star
 from bloomhouse.plans.intake import OutcomeLog, run_batch
 from bloomhouse.plans.pipeline import Warehouse, together, write_star
-from bloomhouse.schemas import INTAKE_STORE, LANDING_LINES, RAW_ORDER_COLUMNS, SUBMISSIONS
+from bloomhouse.schemas import LANDING_LINES, RAW_ORDER_COLUMNS, SUBMISSIONS
 from bloomhouse.sources import landing, tables
+from bloomhouse.sources.catalog import WIDE_TABLE, publish
 from bloomhouse.sources.intake_store import IntakeStore
-from bloomhouse.streaming.intake import start_intake, start_running_revenue
+from bloomhouse.streaming.intake import running_revenue, start_intake, start_running_revenue
 from bloomhouse.streaming.landing import LandingLoader, start_landing_load
 from bloomhouse.streaming.sources import stream_table
 from bloomhouse.streaming.staging import IncrementalStagedOrders, start_incremental_staging
@@ -94,11 +95,15 @@ def fact_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_wide(spark: SparkSession, folder: str) -> DataFrame:
-    return star_from(spark, folder).wide
+    """The wide table for BI tools, written and then published in the catalog under its stable name."""
+    run = new_run_folder(spark, "wide")
+    star_from(spark, folder).wide.write.parquet(run)
+    publish(spark, {WIDE_TABLE: run})
+    return spark.read.parquet(run)
 
 
 def date_bounds(spark: SparkSession, folder: str) -> DataFrame:
-    return star_ops.date_bounds(staged_orders(spark, folder))
+    return star_ops.date_bounds(stage_orders(tables.raw_orders(spark, folder)))
 
 
 def orphan_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -226,6 +231,10 @@ def sales_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.sales_by_segment(s.fact, s.customers)
 
 
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    return kpis.products_bought_together(star_from(spark, folder).fact)
+
+
 def customers_without_orders(spark: SparkSession, folder: str) -> DataFrame:
     s = star_from(spark, folder)
     return kpis.customers_without_orders(s.fact, s.customers)
@@ -363,6 +372,10 @@ def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.table("consumption", "fact_orders", run_id)
 
 
+def warehouse_run_history(spark: SparkSession, folder: str) -> DataFrame:
+    return history.warehouse_run_history(tables.read_table(spark, folder, "refresh_log"))
+
+
 # Streams.  Each job streams a table of `folder` to completion (available-now trigger)
 # into a new run folder and returns the resulting table.
 
@@ -389,10 +402,8 @@ def intake_stream(spark: SparkSession, folder: str) -> DataFrame:
 def _running_revenue(spark: SparkSession, folder: str, key: str) -> DataFrame:
     run = new_run_folder(spark, f"intake-revenue-{key}")
     store, _ = _intake_stream_run(spark, folder, run)
-    result = f"{run}/result"
-    intake.accepted_revenue(spark.createDataFrame([], INTAKE_STORE), key).write.mode("overwrite").parquet(result)
-    _await(start_running_revenue(spark, store, key, result, f"{run}/checkpoints/{key}"))
-    return spark.read.parquet(result)
+    _await(start_running_revenue(spark, store, key, f"{run}/totals", f"{run}/checkpoints/{key}"))
+    return running_revenue(spark, key, f"{run}/totals")
 
 
 def stream_channel_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -433,12 +444,17 @@ def approx_top_skus_by_units(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_top_skus_by_units(star_from(spark, folder).fact)
 
 
+def _sales(spark: SparkSession, folder: str, key: str) -> DataFrame:
+    """`key`, date and revenue of the fact, written once for models that read it several times."""
+    return _written(spark, {"sales": star_from(spark, folder).fact.select(key, "date_id", "revenue")}, "sales")["sales"]
+
+
 def monthly_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    return forecast.monthly_revenue_forecast(star_from(spark, folder).fact)
+    return forecast.monthly_revenue_forecast(_sales(spark, folder, "channel"))
 
 
 def customer_value_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    return clusters.customer_value_clusters(star_from(spark, folder).fact)
+    return clusters.customer_value_clusters(_sales(spark, folder, "customer_id"))
 
 
 def quarantined_customers(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,7 +22,7 @@ combined map-side) and an anti join with the store's ids, so a hot order id
 does not gather its submissions in one task.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bloomhouse.functions.parsing import (
@@ -36,7 +36,12 @@ from bloomhouse.functions.timeparts import utc_day, utc_iso_timestamp
 from bloomhouse.functions.numeric import exact_sum, half_up_ratio
 from bloomhouse.schemas import INTAKE_FIELDS, KNOWN_CHANNELS
 
-PAYLOAD_SCHEMA = ", ".join(f"{f} string" for f in INTAKE_FIELDS)
+# The payload stands in an array before a closing element, so text after the object is noticed.
+PAYLOADS = f"array<struct<{', '.join(f'{f}: string' for f in INTAKE_FIELDS)}, closing: boolean>>"
+CLOSING = ',{"closing":true}]'
+# A string, or else a number value with the next double quote after it.
+STRING_OR_NUMBER = (r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|(?<![\w.+-])(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)'
+                    r'(?=[ \t\r\n]*[,}][^"]*+("))')
 # Strict JSON: no single quotes, no NaN or Infinity tokens.
 JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
 STORE_COLUMNS = ["order_id", "customer_id", "sku", "quantity", "unit_price", "order_date", "channel", "created_at"]
@@ -45,12 +50,22 @@ STORE_COLUMNS = ["order_id", "customer_id", "sku", "quantity", "unit_price", "or
 def parse_submissions(submissions: DataFrame) -> DataFrame:
     """One row per seq (redelivered copies dropped) with the seven payload fields as text.
 
-    A payload that is not a JSON object reads as an empty object.  JSON numbers and
+    A payload that is not one JSON object reads as an empty object.  JSON numbers and
     booleans keep their text; JSON null reads as absent.
     """
     unique = submissions.dropDuplicates(["seq"])
-    body = F.when(F.col("payload").rlike(r"^\s*[{]"), F.from_json(F.col("payload"), PAYLOAD_SCHEMA, JSON_OPTIONS))
-    return unique.select("seq", "received_at", *[body[f].alias(f) for f in INTAKE_FIELDS])
+    items = F.from_json(F.concat(F.lit("["), _quoted_numbers(F.col("payload")), F.lit(CLOSING)), PAYLOADS, JSON_OPTIONS)
+    read = unique.select("seq", "received_at", items.alias("items"))
+    whole = (F.size("items") == 2) & F.get("items", F.lit(1))["closing"]
+    body = F.when(whole, F.get("items", F.lit(0)))
+    return read.select("seq", "received_at", *[body[f].alias(f) for f in INTAKE_FIELDS])
+
+
+def _quoted_numbers(json: Column) -> Column:
+    """JSON text with its numbers in double quotes: the JSON reader would rewrite 1.10 as 1.1."""
+    # Of each match either the string or the number is empty; the added quote serves the last number.
+    marked = F.regexp_replace(F.concat(json, F.lit('"')), STRING_OR_NUMBER, "$1$3$2$3")
+    return marked.substr(F.lit(1), F.length(marked) - 1)
 
 
 def validate(parsed: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ repeated key fails the job that reads the dimension.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bloomhouse.functions.numeric import line_amount
 from bloomhouse.functions.parsing import (
     is_date_shaped,
     is_non_positive_int_text,
@@ -132,7 +133,7 @@ def staged_from_kept(kept: DataFrame) -> DataFrame:
         k["p"].alias("unit_price"),
         F.date_from_unix_date(-k["neg_day"]).alias("order_date"),
         k["ch"].alias("channel"),
-        (k["q"] * k["p"]).cast("decimal(14,2)").alias("revenue"),
+        line_amount(k["q"] * k["p"], "revenue", "order_id").alias("revenue"),
     )
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bloomhouse.functions.calendar import calendar_columns
+from bloomhouse.functions.numeric import line_amount
 
 
 def date_bounds(staged_orders: DataFrame) -> DataFrame:
@@ -48,8 +49,8 @@ def fact_orders(staged_orders: DataFrame, customers: DataFrame, products: DataFr
     unit_cost = products.select("sku", F.col("cost").alias("unit_cost"))
     known = staged_orders.join(customers.select("customer_id"), "customer_id", "left_semi")
     joined = known.join(unit_cost, "sku", "inner")
-    line_cost = (F.col("unit_cost") * F.col("quantity")).cast("decimal(14,2)")
-    return joined.select(
+    line_cost = line_amount(F.col("unit_cost") * F.col("quantity"), "cost", "order_id")
+    return joined.withColumn("cost", line_cost).select(
         "order_id",
         "customer_id",
         "sku",
@@ -57,8 +58,8 @@ def fact_orders(staged_orders: DataFrame, customers: DataFrame, products: DataFr
         "quantity",
         "unit_price",
         "revenue",
-        line_cost.alias("cost"),
-        (F.col("revenue") - line_cost).cast("decimal(14,2)").alias("margin"),
+        "cost",
+        line_amount(F.col("revenue") - F.col("cost"), "margin", "order_id").alias("margin"),
         "channel",
     )
 

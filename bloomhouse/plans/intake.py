@@ -75,16 +75,19 @@ def run_batch(submissions: DataFrame, store: IntakeStore, log: OutcomeLog, name:
     seen = log.records(exclude=name).select("seq").join(submissions.select("seq"), "seq", "left_semi")
     fresh = submissions.join(seen, "seq", "left_anti")
     # The parsed and validated batch feeds the winners, the history lookup and the overrides;
-    # it is kept for the duration of the run (recomputed from its lineage if a block is lost).
+    # it is kept until the outcomes are written (recomputed from its lineage if a block is lost).
     checked = intake.validate(intake.parse_submissions(fresh)).persist(StorageLevel.MEMORY_AND_DISK)
-    evaluated, overridden = intake.judge(checked, store.base_ids(), log.records(exclude=name))
-    demoted = overridden.select(
-        "seq", "received_at", "order_id", F.lit("duplicate").alias("status"), F.lit("duplicate_id").alias("reason"),
-        F.array().cast("array<string>").alias("missing"),
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in EVALUATED.fields[6:12]],
-        F.lit(True).alias("overrides"),
-    )
-    log.write(evaluated.withColumn("overrides", F.lit(False)).unionByName(demoted), name)
+    try:
+        evaluated, overridden = intake.judge(checked, store.base_ids(), log.records(exclude=name))
+        demoted = overridden.select(
+            "seq", "received_at", "order_id", F.lit("duplicate").alias("status"), F.lit("duplicate_id").alias("reason"),
+            F.array().cast("array<string>").alias("missing"),
+            *[F.lit(None).cast(f.dataType).alias(f.name) for f in EVALUATED.fields[6:12]],
+            F.lit(True).alias("overrides"),
+        )
+        log.write(evaluated.withColumn("overrides", F.lit(False)).unionByName(demoted), name)
+    finally:
+        checked.unpersist()
     written = log.batch(name)
     own = written.where(~F.col("overrides"))
     store.append(intake.accepted_rows(own, with_seq=True), name)
@@ -94,5 +97,4 @@ def run_batch(submissions: DataFrame, store: IntakeStore, log: OutcomeLog, name:
     else:
         withdrawn = store.appended(exclude=name).limit(0)
     store.retract(withdrawn.drop("batch"), name)
-    checked.unpersist()
     return intake.outcomes(own)

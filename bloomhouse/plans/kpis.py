@@ -324,3 +324,19 @@ def cumulative_revenue_by_month(fact: DataFrame) -> DataFrame:
         F.sum("revenue").over(w).cast("decimal(38,2)").alias("cumulative_revenue"),
         F.sum("order_count").over(w).cast("bigint").alias("cumulative_orders"),
     ).orderBy("year", "month")
+
+
+def products_bought_together(fact: DataFrame, k: int = 10) -> DataFrame:
+    """For each sku the `k` others that share the most baskets with it, ties to the smaller sku.
+
+    A basket is the set of skus that a customer has on one day.  Pairs are counted once, in code point
+    order, and combined before the shuffle.
+    """
+    basket = ["customer_id", "date_id"]
+    bought = fact.select(*basket, "sku").distinct()
+    other = bought.withColumnRenamed("sku", "other_sku")
+    pairs = bought.join(other, basket).where(F.col("sku") < F.col("other_sku")).groupBy("sku", "other_sku").agg(
+        F.count(F.lit(1)).alias("baskets"))
+    both = pairs.unionByName(pairs.select(F.col("other_sku").alias("sku"), F.col("sku").alias("other_sku"), "baskets"))
+    rank = F.row_number().over(Window.partitionBy("sku").orderBy(F.desc("baskets"), "other_sku"))
+    return both.withColumn("rank", rank).where(F.col("rank") <= k).select("sku", "rank", "other_sku", "baskets")

@@ -163,3 +163,10 @@ SELECT year, month, revenue, order_count,
        CAST(sum(revenue) OVER (ORDER BY year, month) AS DECIMAL(38,2)) AS cumulative_revenue,
        CAST(sum(order_count) OVER (ORDER BY year, month) AS BIGINT) AS cumulative_orders
 FROM m"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = STAR + """
+, bought AS (SELECT DISTINCT customer_id, date_id, sku FROM fact)
+SELECT a.sku, CAST(row_number() OVER (PARTITION BY a.sku ORDER BY count(*) DESC, b.sku) AS INTEGER) AS rank,
+       b.sku AS other_sku, count(*) AS baskets
+FROM bought a JOIN bought b ON a.customer_id = b.customer_id AND a.date_id = b.date_id AND a.sku <> b.sku
+GROUP BY a.sku, b.sku QUALIFY rank <= 10"""

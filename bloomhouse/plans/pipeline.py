@@ -5,13 +5,15 @@ Each run writes every layer into a folder of its own, `<warehouse>/runs/<run_id>
     raw/orders, raw/customers, raw/products            the feeds unchanged, as text
     staging/orders, staging/customers, staging/products
     staging/quarantine_orders, quarantine_customers, quarantine_products
-    consumption/dim_date, dim_customer, dim_product, fact_orders
+    consumption/dim_date, dim_customer, dim_product, fact_orders, fact_wide
 
 Checks gate every layer before the next is built: repeated or NULL dimension
 keys stop the run before anything is written; NULLs in required staged columns
 and fact keys missing from a dimension stop it before publication.  Only after
 all layers are written does the run write its `_published` marker, so a failed
-run leaves the previously published layers readable and current.  Each layer is
+run leaves the previously published layers readable and current.  The star and the
+wide table are then published in the catalog under stable names.  Every run logs what
+it wrote in `<warehouse>/refresh_log`.  Each layer is
 read back from its files before the next is built, which cuts the lineage and
 lets a lost executor recompute from the last written layer instead of from the
 feeds.
@@ -23,10 +25,20 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from bloomhouse.operators import quality, star as star_ops
 from bloomhouse.operators.staging import stage_customers, stage_orders, stage_products
-from bloomhouse.schemas import RAW_CUSTOMER_COLUMNS, RAW_ORDER_COLUMNS, RAW_PRODUCT_COLUMNS
+from bloomhouse.schemas import RAW_CUSTOMER_COLUMNS, RAW_ORDER_COLUMNS, RAW_PRODUCT_COLUMNS, REFRESH_LOG
+from bloomhouse.sources.catalog import DATABASE, WIDE_TABLE, publish
+from bloomhouse.sources.csv_files import read_csv_files
+
+
+TABLES = {
+    "raw": ["orders", "customers", "products"],
+    "staging": ["orders", "customers", "products", "quarantine_orders", "quarantine_customers", "quarantine_products"],
+    "consumption": ["dim_date", "dim_customer", "dim_product", "fact_orders", "fact_wide"],
+}
 
 
 class RefreshFailed(RuntimeError):
@@ -88,9 +100,10 @@ def write_star(spark: SparkSession, orders: DataFrame, customers: DataFrame, pro
 class Warehouse:
     """A warehouse folder holding the layers of every refresh run."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, database: str = DATABASE):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.database = database
 
     def run_folder(self, run_id: str) -> str:
         return f"{self.folder}/runs/{run_id}"
@@ -100,7 +113,9 @@ class Warehouse:
         try:
             markers = self.spark.read.schema("run_id string, published_at timestamp").json(
                 f"{self.folder}/runs/*/_published")
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         latest = markers.orderBy(F.desc("published_at"), F.desc("run_id")).limit(1).collect()
         return latest[0]["run_id"] if latest else None
@@ -120,7 +135,38 @@ class Warehouse:
     def refresh(self, raw_orders: DataFrame, raw_customers: DataFrame, raw_products: DataFrame,
                 run_id: str | None = None) -> str:
         """Rebuild every layer from the three feeds and publish the run; returns the run id."""
+        started = dt.datetime.now(dt.timezone.utc)
         run_id = run_id or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+        try:
+            self._build(raw_orders, raw_customers, raw_products, run_id)
+        except Exception:
+            self._log(run_id, started, [("failed", None, None, None)])
+            raise
+        self._log(run_id, started, [("written", layer, name, self.table(layer, name, run_id).count())
+                                    for layer, names in TABLES.items() for name in names]
+                  + [("published", None, None, None)])
+        return run_id
+
+    def _log(self, run_id: str, started: dt.datetime, events: list[tuple]) -> None:
+        """Append the entries of a run: its number is its start in microseconds, entries are numbered within it."""
+        number, now = int(started.timestamp() * 1_000_000), dt.datetime.now(dt.timezone.utc)
+        rows = [(number * 100, number, started, "started", None, None, None)]
+        rows += [(number * 100 + i, number, now, *event) for i, event in enumerate(events, 1)]
+        self.spark.createDataFrame(rows, REFRESH_LOG).coalesce(1).write.mode("overwrite").parquet(
+            f"{self.folder}/refresh_log/run={run_id}")
+
+    def log(self) -> DataFrame:
+        """The log entries of all runs, with `run`: the id of the run."""
+        return self.spark.read.parquet(f"{self.folder}/refresh_log")
+
+    def refresh_from_csv(self, orders: str | list[str], customers: str | list[str], products: str | list[str],
+                         run_id: str | None = None) -> str:
+        """`refresh` from the paths of each feed's CSV files."""
+        return self.refresh(read_csv_files(self.spark, orders, RAW_ORDER_COLUMNS),
+                            read_csv_files(self.spark, customers, RAW_CUSTOMER_COLUMNS),
+                            read_csv_files(self.spark, products, RAW_PRODUCT_COLUMNS), run_id)
+
+    def _build(self, raw_orders: DataFrame, raw_customers: DataFrame, raw_products: DataFrame, run_id: str) -> None:
         _gate(quality.repeated_dimension_keys(raw_customers, raw_products), "repeated or NULL dimension keys")
 
         raw_o, raw_c, raw_p = together(
@@ -150,6 +196,7 @@ class Warehouse:
         )
         fact = self._write(star_ops.fact_orders(orders, dim_c, dim_p), run_id, "consumption", "fact_orders")
         together(
+            lambda: self._write(star_ops.fact_wide(fact, dim_c, dim_p), run_id, "consumption", "fact_wide"),
             lambda: _gate(star_ops.missing_foreign_keys(fact, dim_c, "customer_id"),
                           "fact customer_id not in dim_customer"),
             lambda: _gate(star_ops.missing_foreign_keys(fact, dim_p, "sku"), "fact sku not in dim_product"),
@@ -159,15 +206,10 @@ class Warehouse:
         self.spark.createDataFrame(
             [(run_id, dt.datetime.now(dt.timezone.utc))], "run_id string, published_at timestamp"
         ).coalesce(1).write.mode("overwrite").json(f"{self.run_folder(run_id)}/_published")
-        self.publish_views(run_id)
-        return run_id
+        self.publish(run_id)
 
-    def publish_views(self, run_id: str | None = None) -> None:
-        """Register the star tables and the wide BI table of a published run as session views."""
-        run_id = run_id or self.current_run()
-        fact = self.table("consumption", "fact_orders", run_id)
-        customers = self.table("consumption", "dim_customer", run_id)
-        products = self.table("consumption", "dim_product", run_id)
-        for name in ["dim_date", "dim_customer", "dim_product", "fact_orders"]:
-            self.table("consumption", name, run_id).createOrReplaceTempView(name)
-        star_ops.fact_wide(fact, customers, products).createOrReplaceTempView("vw_fact_full")
+    def publish(self, run_id: str | None = None) -> None:
+        """Let the catalog's names stand for the star and the wide table of a finished run."""
+        folder = f"{self.run_folder(run_id or self.current_run())}/consumption"
+        star = {name: f"{folder}/{name}" for name in TABLES["consumption"] if name != "fact_wide"}
+        publish(self.spark, star | {WIDE_TABLE: f"{folder}/fact_wide"}, self.database)

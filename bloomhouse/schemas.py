@@ -15,59 +15,8 @@ UNKNOWN_ATTRIBUTE = "Unknown"
 UNCATEGORIZED = "Uncategorized"
 
 MONEY = T.DecimalType(12, 2)
-LINE_MONEY = T.DecimalType(14, 2)
 TOTAL_MONEY = T.DecimalType(38, 2)
 
-STAGED_ORDERS = T.StructType([
-    T.StructField("order_id", T.StringType()),
-    T.StructField("customer_id", T.StringType()),
-    T.StructField("sku", T.StringType()),
-    T.StructField("quantity", T.IntegerType()),
-    T.StructField("unit_price", MONEY),
-    T.StructField("order_date", T.DateType()),
-    T.StructField("channel", T.StringType()),
-    T.StructField("revenue", LINE_MONEY),
-])
-
-STAGED_CUSTOMERS = T.StructType([
-    T.StructField("customer_id", T.StringType()),
-    T.StructField("name", T.StringType()),
-    T.StructField("country", T.StringType()),
-    T.StructField("segment", T.StringType()),
-    T.StructField("created_at", T.DateType()),
-])
-
-STAGED_PRODUCTS = T.StructType([
-    T.StructField("sku", T.StringType()),
-    T.StructField("category", T.StringType()),
-    T.StructField("cost", MONEY),
-    T.StructField("active", T.BooleanType()),
-])
-
-DIM_DATE = T.StructType([
-    T.StructField("date_id", T.DateType()),
-    T.StructField("year", T.ShortType()),
-    T.StructField("quarter", T.ShortType()),
-    T.StructField("month", T.ShortType()),
-    T.StructField("month_name", T.StringType()),
-    T.StructField("week", T.ShortType()),
-    T.StructField("day", T.ShortType()),
-    T.StructField("weekday", T.StringType()),
-])
-
-FACT_ORDERS = T.StructType([
-    T.StructField("order_id", T.StringType()),
-    T.StructField("customer_id", T.StringType()),
-    T.StructField("sku", T.StringType()),
-    T.StructField("date_id", T.DateType()),
-    T.StructField("quantity", T.IntegerType()),
-    T.StructField("unit_price", MONEY),
-    T.StructField("revenue", LINE_MONEY),
-    T.StructField("cost", LINE_MONEY),
-    T.StructField("margin", LINE_MONEY),
-    T.StructField("channel", T.StringType()),
-])
-
 INTAKE_FIELDS = ["order_id", "customer_id", "sku", "quantity", "unit_price", "order_date", "channel"]
 
 INTAKE_STORE = T.StructType([
@@ -87,16 +36,19 @@ SUBMISSIONS = T.StructType([
     T.StructField("payload", T.StringType()),
 ])
 
-INTAKE_OUTCOMES = T.StructType([
-    T.StructField("seq", T.LongType()),
-    T.StructField("order_id", T.StringType()),
-    T.StructField("status", T.StringType()),
-    T.StructField("reason", T.StringType()),
-    T.StructField("missing", T.ArrayType(T.StringType())),
-])
-
 LANDING_LINES = T.StructType([
     T.StructField("file_name", T.StringType()),
     T.StructField("line_no", T.LongType()),
     T.StructField("line", T.StringType()),
 ])
+
+# What warehouse refreshes record; event is started, written, published or failed.
+REFRESH_LOG = T.StructType([
+    T.StructField("entry_id", T.LongType()),
+    T.StructField("run_id", T.LongType()),
+    T.StructField("logged_at", T.TimestampType()),
+    T.StructField("event", T.StringType()),
+    T.StructField("layer", T.StringType()),
+    T.StructField("table_name", T.StringType()),
+    T.StructField("row_count", T.LongType()),
+])

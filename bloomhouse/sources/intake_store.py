@@ -45,6 +45,12 @@ class IntakeStore:
         retracted = self._written(self.retracted_folder, exclude).select("seq")
         return self._written(self.rows_folder, exclude).join(retracted, "seq", "left_anti")
 
+    def movements(self, batches: list[str]) -> DataFrame:
+        """The rows that `batches` appended (sign 1) and retracted (sign -1), with their `batch` name."""
+        added = self._written(self.rows_folder, None).withColumn("sign", F.lit(1))
+        removed = self._written(self.retracted_folder, None).withColumn("sign", F.lit(-1))
+        return added.unionByName(removed).where(F.col("batch").isin(batches))
+
     def base_ids(self) -> DataFrame:
         """The order ids of the base table."""
         if self.base is None:

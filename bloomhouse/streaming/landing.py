@@ -50,14 +50,19 @@ class LandingLoader:
             self._waiting_after(batch_id - 1))
         # Only the headers of files that have lines in this micro-batch are needed.
         known = (self.spark.read.schema(HEADERS).parquet(self.headers).where(F.col("batch") <= batch_id)
-                 .drop("batch").join(pending.select("file_name"), "file_name", "left_semi"))
+                 .dropDuplicates(["file_name"]).drop("batch").join(pending.select("file_name"), "file_name", "left_semi"))
         bind_lines(pending, known, RAW_ORDER_COLUMNS).write.mode("overwrite").parquet(f"{self.raw}/batch={name}")
         pending.join(known.select("file_name"), "file_name", "left_anti").write.mode("overwrite").parquet(
             f"{self.waiting}/batch={name}")
 
     def read(self) -> DataFrame:
-        """The raw orders loaded so far: file_name, line_no and the seven text columns."""
-        return self.spark.read.parquet(self.raw).drop("batch")
+        """The raw orders loaded so far: file_name, line_no and the seven text columns.
+
+        A line that was delivered in several micro-batches is one row.
+        """
+        values = F.struct(*RAW_ORDER_COLUMNS)
+        return self.spark.read.parquet(self.raw).groupBy("file_name", "line_no").agg(F.min(values).alias("row")).select(
+            "file_name", "line_no", "row.*")
 
 
 def start_landing_load(lines_stream: DataFrame, loader: LandingLoader, checkpoint: str,

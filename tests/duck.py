@@ -4,7 +4,8 @@ import datetime as dt
 
 import duckdb
 
-TABLES = ["raw_orders", "raw_customers", "raw_products", "intake_orders", "order_submissions", "landing_lines"]
+TABLES = ["raw_orders", "raw_customers", "raw_products", "intake_orders", "order_submissions", "landing_lines",
+          "refresh_log"]
 
 
 def connect(folder: str):

@@ -1,8 +1,15 @@
 import pytest
 
+from bloomhouse.plans import history, kpis
 from bloomhouse.plans.pipeline import RefreshFailed, Warehouse
+from bloomhouse.sources.csv_files import read_csv_files
 from bloomhouse.workspace import new_run_folder
-from tests.fixtures import raw_feeds
+from tests.fixtures import ORDERS, raw_feeds
+
+
+def refresh_changes_of(warehouse, before, after):
+    facts = [warehouse.table("consumption", "fact_orders", run) for run in (before, after)]
+    return sorted(tuple(r)[:2] for r in history.refresh_changes(*facts).collect())
 
 
 def test_refresh_publishes_and_reruns_identically(spark):
@@ -13,7 +20,11 @@ def test_refresh_publishes_and_reruns_identically(spark):
     warehouse.refresh(*raw_feeds(spark), run_id="r2")
     assert warehouse.current_run() == "r2"
     assert sorted(map(tuple, warehouse.table("consumption", "fact_orders").collect())) == fact1
-    assert spark.table("vw_fact_full").count() == 5
+    assert spark.newSession().table("bloomhouse.vw_fact_full").count() == 5
+    assert kpis.kpi_totals(spark.table("bloomhouse.fact_orders")).first()["order_count"] == 5
+    runs = history.warehouse_run_history(warehouse.log()).collect()
+    assert [(r["raw_rows"], r["consumption_rows"]) for r in runs] == [(20, 8 + 4 + 4 + 5 + 5)] * 2
+    assert refresh_changes_of(warehouse, "r1", "r2") == []
     assert warehouse.table("staging", "orders").count() == 7
     assert warehouse.table("consumption", "dim_date").count() == 8
 
@@ -25,4 +36,25 @@ def test_failed_refresh_keeps_previous_layers(spark):
     with pytest.raises(RefreshFailed):
         warehouse.refresh(*bad, run_id="bad")
     assert warehouse.current_run() == "good"
+    assert spark.table("bloomhouse.vw_fact_full").count() == 5
+    assert history.warehouse_run_history(warehouse.log()).count() == 1
     assert warehouse.table("consumption", "fact_orders").count() == 5
+
+
+def test_changes_between_refreshes(spark):
+    warehouse = Warehouse(spark, new_run_folder(spark, "test-changes"))
+    warehouse.refresh(*raw_feeds(spark, orders=ORDERS[:1] + ORDERS[2:4]), run_id="r1")
+    later = [ORDERS[1], ("R2", "U9", "K2", "4", "1.00", "2025-02-01", "retail"), ORDERS[3], ORDERS[10]]
+    warehouse.refresh(*raw_feeds(spark, orders=later), run_id="r2")
+    assert refresh_changes_of(warehouse, "r1", "r2") == [("R1", "changed"), ("R2", "removed"), ("R9", "added")]
+
+
+def test_csv_values_load_exactly(spark, tmp_path):
+    path = tmp_path / "products.csv"
+    path.write_text('category,sku,active,cost\n"a, ""b""\r\nc", K1 ,NA,\nnull,K\\2,"",1.00\n', newline="")
+    rows = read_csv_files(spark, [str(path)], ["sku", "category", "cost", "active"]).collect()
+    assert [tuple(r) for r in rows] == [(" K1 ", 'a, "b"\r\nc', "", "NA"), ("K\\2", "null", "1.00", "")]
+    other = tmp_path / "more.csv"
+    other.write_text("sku,category,active,cost\nK3,x,True,2\n")
+    with pytest.raises(Exception, match="(?i)header"):
+        read_csv_files(spark, [str(path), str(other)], ["sku", "category"]).collect()

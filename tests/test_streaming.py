@@ -5,11 +5,11 @@ import pytest
 
 from bloomhouse.operators import intake
 from bloomhouse.operators.staging import stage_orders
-from bloomhouse.plans.intake import OutcomeLog
-from bloomhouse.schemas import INTAKE_STORE, LANDING_LINES, RAW_ORDER_COLUMNS, SUBMISSIONS
+from bloomhouse.plans.intake import OutcomeLog, run_batch
+from bloomhouse.schemas import LANDING_LINES, RAW_ORDER_COLUMNS, SUBMISSIONS
 from bloomhouse.sources import landing, tables
 from bloomhouse.sources.intake_store import IntakeStore
-from bloomhouse.streaming.intake import start_intake, start_running_revenue
+from bloomhouse.streaming.intake import running_revenue, start_intake, start_running_revenue
 from bloomhouse.streaming.landing import LandingLoader, start_landing_load
 from bloomhouse.streaming.sources import stream_folder
 from bloomhouse.streaming.staging import IncrementalStagedOrders, start_incremental_staging
@@ -56,11 +56,14 @@ def test_intake_stream_matches_batch_across_restart(spark, small_folder, work):
     assert sorted_rows(appended) == sorted_rows(intake.accepted_rows(batch))
     assert appended.groupBy("order_id").count().where("count > 1").count() == 0
 
-    result = f"{work}/by_channel"
-    intake.accepted_revenue(spark.createDataFrame([], INTAKE_STORE), "channel").write.parquet(result)
-    finish(start_running_revenue(spark, store, "channel", result, f"{work}/checkpoint_rev"))
-    want = intake.accepted_revenue(intake.accepted_rows(batch), "channel")
-    assert sorted_rows(spark.read.parquet(result)) == sorted_rows(want)
+    totals = f"{work}/by_channel"
+    finish(start_running_revenue(spark, store, "channel", totals, f"{work}/checkpoint_rev"))
+    want = sorted_rows(intake.accepted_revenue(intake.accepted_rows(batch), "channel"))
+    assert sorted_rows(running_revenue(spark, "channel", totals)) == want
+    # Intake writes its last micro-batch again after the totals were read.
+    run_batch(subs.where("seq < 150"), store, log, "intake-000000000002")
+    finish(start_running_revenue(spark, store, "channel", totals, f"{work}/checkpoint_rev"))
+    assert sorted_rows(running_revenue(spark, "channel", totals)) == want
 
 
 def test_incremental_staging_matches_batch(spark, small_folder, work):
@@ -107,4 +110,5 @@ def test_replayed_micro_batches_change_nothing(spark, small_folder, work):
     loader.load(lines.where("line_no > 1"), 0)
     loader.load(lines.where("line_no = 1"), 1)
     loader.load(lines.where("line_no = 1"), 1)
+    loader.load(lines, 2)  # everything is delivered once more
     assert sorted_rows(loader.read()) == sorted_rows(landing.load_order_files(lines))

@@ -5,7 +5,11 @@ from pyspark.sql import functions as F
 
 from bloomhouse import jobs
 from bloomhouse.functions import parsing
+from bloomhouse.operators.intake import parse_submissions
+from bloomhouse.operators.staging import stage_orders
+from bloomhouse.schemas import RAW_ORDER_COLUMNS, SUBMISSIONS
 from bloomhouse.sources.landing import load_customer_files, load_order_files
+from tests.fixtures import text_frame
 
 
 def test_a_line_break_after_a_value_does_not_parse(spark):
@@ -43,3 +47,24 @@ def test_an_unnamed_order_column_fails(spark):
     lines = landed(spark, "orders_1.csv", "order_id,,customer_id", "O1,x,C1")
     with pytest.raises(Exception, match="unknown column in header of orders_1.csv"):
         load_order_files(lines).collect()
+
+
+def test_payload_numbers_keep_their_text(spark):
+    # Payloads made up for the test.
+    payloads = ['{"order_id":1.10,"sku":"a: 5, \\" 6"}', '{"order_id": 12345678901234567890 , "quantity":-2e0}',
+                '{"order_id":"x"} tail', '{"order_id":"x"},{"order_id":"y"}', '{"order_id":05}', '[1]', ""]
+    rows = spark.createDataFrame([(i, None, p) for i, p in enumerate(payloads)], SUBMISSIONS)
+    read = [(r["order_id"], r["sku"], r["quantity"]) for r in parse_submissions(rows).orderBy("seq").collect()]
+    assert read == [("1.10", 'a: 5, " 6', None), ("12345678901234567890", None, "-2e0")] + [(None, None, None)] * 5
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_revenue_that_does_not_fit_names_the_order(spark, ansi):
+    orders = text_frame(spark, [("BIG", "U1", "K1", "2000000000", "9999.00", "2025-01-01", "retail")], RAW_ORDER_COLUMNS)
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        with pytest.raises(Exception, match="revenue of order BIG is too large"):
+            stage_orders(orders).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
