@@ -1,7 +1,6 @@
 """Score documents by how much more they look like target texts than like the corpus as a whole.
 
-Two word-pair models, one of the target texts and one of all documents, share one vocabulary and one way of
-smoothing.  A document's score is the mean over its words of the target model's loss less the other's: the
+Two word-pair models, one of the target texts and one of all documents, share one vocabulary.  A document's score is the mean over its words of the target model's loss less the other's: the
 lower, the closer to the target.  All counts cover all texts; the models keep the most frequent words and
 word pairs, so that their size is bounded.
 """
@@ -46,16 +45,18 @@ def _counted(texts: DataFrame, keys: Callable[[pa.Array], Iterator[np.ndarray]])
     return texts.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def _most_frequent(corpus: DataFrame, target: DataFrame, keep: int) -> tuple[np.ndarray, np.ndarray]:
-    """The `keep` most frequent keys of both together, ascending, and their counts in each."""
+def _most_frequent(corpus: DataFrame, target: DataFrame, keep: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The `keep` most frequent keys of both together, ascending, their counts in each, and those of all other keys."""
     both = corpus.withColumn("m", F.lit(0).cast("long")).unionAll(target.select("key", F.lit(0).cast("long"), "n"))
-    most = both.groupBy("key").agg(F.sum("n").alias("n"), F.sum("m").alias("m")).orderBy(
-        F.desc(F.col("n") + F.col("m")), "key").limit(keep)
+    counts = written(both.groupBy("key").agg(F.sum("n").alias("n"), F.sum("m").alias("m")), "counts")
+    totals = counts.agg(F.sum("n"), F.sum("m")).first()
+    most = counts.orderBy(F.desc(F.col("n") + F.col("m")), "key").limit(keep)
     # Written first: a direct collect would bring every partition's candidates to the driver.
     rows = written(most, "frequent").toArrow()
     keys = rows["key"].to_numpy().astype(np.int64).view(np.uint64)
     order = np.argsort(keys)
-    return keys[order], np.array([rows[c].to_numpy() for c in ("n", "m")], float)[:, order]
+    kept = np.array([rows[c].to_numpy() for c in ("n", "m")], float)[:, order]
+    return keys[order], kept, np.array([t or 0 for t in totals], float) - kept.sum(1)
 
 
 @dataclass
@@ -92,7 +93,7 @@ def _pair_keys(codes: np.ndarray) -> np.ndarray:
 def fit(corpus: DataFrame, target: DataFrame) -> Models:
     """Count words and pairs of known words in all texts of `corpus` and `target` (both: text)."""
     context = corpus.sparkSession.sparkContext
-    words, word_counts = _most_frequent(
+    words, word_counts, others = _most_frequent(
         *[_counted(x, lambda texts: (h for _, h, _ in word_hashes(texts))) for x in (corpus, target)], VOCABULARY)
     shared = context.broadcast(words)
 
@@ -103,10 +104,15 @@ def fit(corpus: DataFrame, target: DataFrame) -> Models:
             inside[ends[(ends > 0) & (ends < codes.size)] - 1] = False  # no pair spans two texts
             yield _pair_keys(codes)[inside]
 
-    keys, pair_counts = _most_frequent(*[_counted(x, pairs) for x in (corpus, target)], PAIRS)
-    # One more of every word, and one unknown word, in either model.
-    smoothed = np.column_stack([word_counts + 1, np.ones(2)])
-    losses = -np.log(smoothed / smoothed.sum(1, keepdims=True))
+    keys, pair_counts, _ = _most_frequent(*[_counted(x, pairs) for x in (corpus, target)], PAIRS)
+    # One more of every word.  The unknown word stands for all words that are not kept.
+    smoothed = np.column_stack([word_counts, others]) + 1
+    chances = smoothed[0] / smoothed[0].sum()
+    # The target texts are few: as many more words as they have different ones, spread as in the corpus.  A word
+    # that they lack is thus always less likely in them than in the corpus.
+    extra = np.count_nonzero(word_counts[1]) + 1
+    own = np.append(word_counts[1], others[1])
+    losses = -np.log([chances, (own + extra * chances) / (own.sum() + extra)])
     first = (keys // np.uint64(VOCABULARY + 1)).astype(np.int64)
     shares = np.column_stack([pair_counts / smoothed[:, first], np.zeros(2)])
     return Models(words, keys, losses, shares)

@@ -64,6 +64,18 @@ def test_texts_like_the_target_score_lower(labelled, odd_documents):
     assert crossentropy.scored(labelled, crossentropy.fit(labelled.limit(0), target.limit(0))).count() == 600
 
 
+def test_words_that_the_target_lacks_count_against_a_text(spark):
+    # Made-up corpus with more different words than target texts, and one text of words seen nowhere.
+    rows = [(i, " ".join(f"w{i * 40 + k}" for k in range(40)) + " the end of it") for i in range(700)]
+    target = spark.createDataFrame([("the small cat sat on the small mat",)], "text string")
+    docs = spark.createDataFrame([*rows, (1000, "the small cat sat on the small mat"), (1001, "qua que qui quo")],
+                                 "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in crossentropy.scored(
+        docs, crossentropy.fit(docs.where("doc_id < 1001"), target)).collect()}
+    assert all(score > 0 for doc, score in scores.items() if doc != 1000)
+    assert scores[1000] < 0
+
+
 def test_mixture_repeats_rows_as_planned(odd_documents):
     copies = {r.doc_id: r.copies for r in mixing.mixed(odd_documents).collect()}
     rows = mixing.mixture(odd_documents)
