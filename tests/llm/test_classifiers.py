@@ -1,6 +1,9 @@
 """The classifiers on made-up texts: accuracy on held-out rows, and odd rows."""
 
+import math
 import random
+from collections import Counter
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -76,6 +79,36 @@ def test_words_that_the_target_lacks_count_against_a_text(spark):
     assert scores[1000] < 0
 
 
+def test_losses_count_every_word_and_pair(spark, monkeypatch):
+    # Made-up corpus of 24,000 different words; the target's own words are rare in it.
+    rows = [(i, " ".join(f"w{i * 40 + k} w{i * 40 + k}" for k in range(40))) for i in range(600)]
+    texts = [*rows, (1000, "a rare pair a rare word"), (1001, None), (1001, "w1 nowhere")]
+    docs, passage = spark.createDataFrame(texts, "doc_id long, text string"), "a rare word"
+    n, m, pairs, own_pairs = Counter(), Counter(passage.split()), Counter(), Counter(pairwise(passage.split()))
+    for _, text in texts[:-1]:
+        n.update((text or "").split())
+        pairs.update(pairwise((text or "").split()))
+    whole, extra = n.total() + len(n) + 1, len(m) + 1
+
+    def losses(text):
+        words, sums = (text or "").split(), [0.0, 0.0]
+        for before, word in zip([None, *words], words, strict=False):
+            p = (n[word] + 1) / whole
+            for i, (alone, both, first) in enumerate((
+                    (p, pairs, n), ((m[word] + extra * p) / (m.total() + extra), own_pairs, m))):
+                given = both[before, word] / (first[before] + 1) or alone
+                sums[i] -= math.log(0.4 * alone + 0.6 * given) / len(words)
+        return sums
+
+    want = sorted((d, *losses(t)) for d, t in texts)
+    for looked_up in (500_000, 50):
+        monkeypatch.setattr(crossentropy, "LOOKED_UP", looked_up)
+        models = crossentropy.fit(docs.where("text is null or text != 'w1 nowhere'"),
+                                  spark.createDataFrame([(passage,)], "text string"))
+        got = sorted((r.doc_id, r.corpus_loss, r.target_loss) for r in crossentropy.scored(docs, models).collect())
+        assert [x for row in got for x in row] == pytest.approx([x for row in want for x in row], abs=1e-5)
+
+
 def test_mixture_repeats_rows_as_planned(odd_documents):
     copies = {r.doc_id: r.copies for r in mixing.mixed(odd_documents).collect()}
     rows = mixing.mixture(odd_documents)
