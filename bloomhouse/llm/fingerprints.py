@@ -26,7 +26,8 @@ _SPOT = f" (?:{_ANCHOR})" + f"(?:{_SKIP}){{0,9}} (?!(?:{_ANCHOR}|{_PASSED}) )[^
 def signatures(text: Column) -> Column:
     """The sorted distinct 32-bit hashes of a text's chains.
 
-    A text without a chain has one signature, of all its words.  NULL, empty and wordless texts have none.
+    A text without such a chain, as a list or a text in another language, has the chains of consecutive words
+    from every position instead.  NULL, empty and wordless texts have none.
     """
     spaced = F.regexp_replace(F.concat(F.lit(" "), F.lower(F.coalesce(text, F.lit(""))), F.lit(" ")), _BREAK, " ")
     return F.transform(F.array(spaced), lambda words: F.when(words == " ", F.array().cast("array<bigint>")).otherwise(
@@ -37,10 +38,18 @@ def _hashed(words: Column, spots: Column) -> Column:
     def code(chain: Column) -> Column:
         return F.xxhash64(F.regexp_replace(chain, _SKIP, "")).bitwiseAND(F.lit(0xFFFFFFFF))
 
-    chosen = F.transform(F.array(spots), lambda s: F.when(F.size(s) > 0, s).otherwise(F.array(words)))[0]
+    chosen = F.transform(F.array(spots), lambda s: F.when(F.size(s) > 0, s).otherwise(_consecutive(words)))[0]
     return F.array_sort(F.array_distinct(F.transform(chosen, code)))
 
 
+def _consecutive(words: Column) -> Column:
+    def chains(each: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.greatest(F.size(each) - CHAIN, F.lit(0)))
+        return F.transform(starts, lambda i: F.concat_ws(" ", *[F.get(each, i + k) for k in range(CHAIN)]))
+
+    return F.transform(F.array(F.split(F.trim(words), " ")), chains)[0]
+
+
 def fingerprint(signed: Column) -> Column:
     """A signature set as text, eight hex digits for each signature; equal sets give equal text."""
     return F.array_join(F.transform(signed, lambda s: F.lower(F.lpad(F.hex(s), 8, "0"))), "")

@@ -14,6 +14,15 @@ def test_chains_follow_anchors_and_pass_over_other_common_words(spark):
     assert row.got == row.want
 
 
+def test_texts_without_anchors_stay_alike_after_a_small_change(spark):
+    words = [f"item{i}" for i in range(60)]
+    texts = [" ".join(words), " ".join([*words[:30], "other", *words[31:]]), "single"]
+    one, other, single = (r.s for r in spark.createDataFrame([(t,) for t in texts], "text string").select(
+        fp.signatures(F.col("text")).alias("s")).collect())
+    assert jaccard(set(one), set(other)) == 57 / 61
+    assert len(single) == 1
+
+
 def jaccard(a, b):
     return len(a & b) / len(a | b) if a | b else 1.0
 
