@@ -264,6 +264,15 @@ def linked_groups(docs: DataFrame) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """The rows of `docs` without near copies: of each group the document with the smallest doc_id stays."""
-    kept = written(linked_groups(docs).where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct(), "kept")
-    return docs.join(kept, "doc_id", "left_semi").unionAll(docs.where(F.col("doc_id").isNull()))
+    """The rows of `docs` without near copies: of each group one row with the smallest doc_id stays.
+
+    Rows may share a doc_id or have none; one without stays only if its whole group has none.  Texts without
+    words are no copies of each other, so they all stay.
+    """
+    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    groups = linked_groups(rows.select(F.col("_row").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("_row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_row"))
+    kept = written(rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(
+        first.alias("first")).select("first._row"), "kept")
+    return rows.join(kept, "_row", "left_semi").drop("_row")

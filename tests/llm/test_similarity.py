@@ -47,6 +47,16 @@ def test_linked_groups_are_those_of_all_pairs(spark, odd_documents):
     assert 1 < len(set(want.values())) < len(ids)
 
 
+def test_one_row_of_each_group_stays_with_shared_and_missing_ids(spark):
+    rows = [(1, "a b c d e f", "x"), (1, "a b c d e f", "y"), (1, "other words under this id", "x"), (None, "a b c d e f", "x"),
+            (None, "only without an id", "x"), (None, "only without an id", "x"), (None, None, "x"), (2, "", "x"), (2, "", "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    kept = jaccard.one_of_each(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == [
+        (0, ""), (0, "only without an id"), (1, "a b c d e f"), (1, "other words under this id"), (2, ""), (2, "")]
+
+
 def test_linked_groups_of_no_documents(spark, odd_documents):
     assert jaccard.linked_groups(odd_documents.limit(0)).count() == 0
 
