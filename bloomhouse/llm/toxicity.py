@@ -22,6 +22,9 @@ STEMS = (4, 5)
 WIDTHS, FILTERS, DIMENSIONS, BUCKETS = (1, 2, 3), 8, 8, 1 << 16
 #: Labelled documents to learn from, at most so many of each class.
 SAMPLE = 1500
+#: Further clean documents that only set the thresholds, and how many a language needs for one of its own: with
+#: fewer, no text lies beyond the quantile.
+FURTHER, LEAST_CLEAN = 4000, 200
 #: Texts of the sample that a word must stand in to count.
 RARE = 8
 #: Standard errors by which a word's rates in the classes must differ to begin with a meaning.
@@ -132,25 +135,36 @@ def calibrate(net: Network, scores: np.ndarray, labels: np.ndarray, languages: l
     """Set each language's threshold so that at least `keep` of its clean texts stay, and never under THRESHOLD."""
     for language in {x for x in languages if x is not None}:
         clean = scores[(labels == 0) & np.array([x == language for x in languages])]
-        if clean.size >= 50:
+        if clean.size >= LEAST_CLEAN:
             net.thresholds[language] = float(max(THRESHOLD, np.quantile(clean, keep)))
 
 
+def _held_out(labels: np.ndarray, most: int) -> np.ndarray:
+    """Which documents are kept out of training: a fifth of each class, and what goes beyond `most`."""
+    held = np.zeros(labels.size, bool)
+    for label in (0, 1):
+        rows = np.flatnonzero(labels == label)
+        trained = min(most, -(-4 * rows.size // 5))
+        held[rows] = np.diff(np.arange(rows.size + 1) * trained // max(1, rows.size)) == 0
+    return held
+
+
 def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None, each: int = SAMPLE) -> Network | None:
     """Train on `docs` (doc_id, text, lang) with `labels` (doc_id, toxic); None without examples of both classes.
 
-    A fifth of the sample is kept out of training and sets the thresholds by language.
+    The clean documents that are kept out of training set the thresholds by language.
     """
-    sample = labelled_sample(docs, labels, "toxic", each, F.lit(True) if usable is None else usable)
+    sample = labelled_sample(docs, labels, "toxic", each, F.lit(True) if usable is None else usable, each + FURTHER)
     truth = sample["label"].to_numpy()
     if len(set(truth)) < 2:
         return None
     texts = [t or "" for t in sample["text"]]
-    held = np.arange(len(texts)) % 5 == 4
+    held = _held_out(truth, 4 * each // 5)
     net = train([t for t, h in zip(texts, held, strict=True) if not h], truth[~held])
-    scores = np.array([net.score(w) for w in _words(pa.array(texts, pa.large_string()))])
     if "lang" in sample:
-        calibrate(net, scores, truth, list(sample["lang"]))
+        unseen = [t for t, h in zip(texts, held, strict=True) if h]
+        scores = np.array([net.score(w) for w in _words(pa.array(unseen, pa.large_string()))])
+        calibrate(net, scores, truth[held], list(sample["lang"][held]))
     return net
 
 

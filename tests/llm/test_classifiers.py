@@ -37,6 +37,18 @@ def test_toxic_texts_are_found_by_one_word(labelled, odd_documents):
     assert kept.where("toxic = 0").count() >= 0.98 * 450 and kept.where("toxic = 1").count() <= 8
 
 
+def test_thresholds_come_from_texts_kept_out_of_training(labelled, monkeypatch):
+    seen = {}
+    train, calibrate = toxicity.train, toxicity.calibrate
+    monkeypatch.setattr(toxicity, "train", lambda texts, truth: seen.update(trained=truth) or train(texts, truth))
+    monkeypatch.setattr(toxicity, "calibrate", lambda net, scores, truth, languages: seen.update(
+        held=truth) or calibrate(net, scores, truth, languages))
+    net = toxicity.fit(labelled.drop("toxic", "quality"), labelled.select("doc_id", "toxic"), each=150)
+    assert sorted([*seen["trained"], *seen["held"]]) == [0] * 450 + [1] * 150
+    assert [(seen["trained"] == x).sum() for x in (0, 1)] == [120, 120]
+    assert set(net.thresholds) == {"de"}
+
+
 def test_without_labels_nothing_is_toxic(spark, odd_documents):
     none = spark.createDataFrame([], "doc_id long, toxic int, quality int")
     assert toxicity.fit(odd_documents, none) is None
