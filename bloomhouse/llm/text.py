@@ -30,7 +30,8 @@ def slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.Re
 
 
 @lru_cache(maxsize=2)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The powers of the hashes' base, and of its inverse."""
     made = []
     for base in (_BASE, _UNBASE):
         steps = np.full(size, base, np.uint64)
@@ -55,13 +56,10 @@ def _folded() -> np.ndarray:
 _FOLDED = _folded()
 
 
-def word_hashes(texts: pa.Array, inside: np.ndarray = UNSPACED,
-                stems: tuple[int, ...] = ()) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Hashes of the words of `texts`, A to Z taken as a to z; NULL counts as empty.
+def stretches(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The bytes of `texts`, about a megabyte at a time: (first text, bytes, edges); NULL counts as empty.
 
-    Yields (first text, hashes, ends) for one stretch of texts after another; ends[i] to ends[i + 1] are
-    the hashes of text first + i.  With `stems`, hashes has one more row for each number of bytes: the
-    hashes of the words cut to so many bytes.
+    edges[i] to edges[i + 1] are the bytes of text first + i.
     """
     texts = texts.cast(pa.large_string()).fill_null("")
     _, where, data = texts.buffers()
@@ -70,18 +68,36 @@ def word_hashes(texts: pa.Array, inside: np.ndarray = UNSPACED,
     first = 0
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + _CHUNK, "right")) - 1)
-        edges = offsets[first:last + 1] - offsets[first]
-        raw = data[offsets[first]:offsets[last]]
-        word = np.append(inside[raw], False)
-        breaks = np.zeros(raw.size + 1, bool)
-        breaks[edges] = True
-        before = np.append(False, word[:-1])
-        starts = np.flatnonzero(word & (~before | breaks))
-        ends = np.flatnonzero(before & (~word | breaks))
-        size = 1 << max(20, int(raw.size).bit_length())
-        powers, unpowers = _powers(size)
-        sums = np.zeros(raw.size + 1, np.uint64)
-        np.cumsum(_FOLDED[raw] * powers[:raw.size], out=sums[1:])
-        stops = np.stack([ends, *[np.minimum(ends, starts + n) for n in stems]]) if stems else ends
-        yield first, mixed_bits((sums[stops] - sums[starts]) * unpowers[starts]), np.searchsorted(starts, edges)
+        yield first, data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
         first = last
+
+
+def word_places(raw: np.ndarray, edges: np.ndarray, inside: np.ndarray = UNSPACED) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of one stretch begin and end."""
+    word = np.append(inside[raw], False)
+    breaks = np.zeros(raw.size + 1, bool)
+    breaks[edges] = True
+    before = np.append(False, word[:-1])
+    return np.flatnonzero(word & (~before | breaks)), np.flatnonzero(before & (~word | breaks))
+
+
+def place_hashes(raw: np.ndarray, starts: np.ndarray, stops: np.ndarray, fold: bool = True) -> np.ndarray:
+    """Hashes of the bytes from `starts` to `stops`; with `fold`, A to Z are taken as a to z."""
+    up, down = powers(1 << max(20, int(raw.size).bit_length()))
+    sums = np.zeros(raw.size + 1, np.uint64)
+    np.cumsum((_FOLDED if fold else _RANDOM)[raw] * up[:raw.size], out=sums[1:])
+    return mixed_bits((sums[stops] - sums[starts]) * down[starts])
+
+
+def word_hashes(texts: pa.Array, inside: np.ndarray = UNSPACED,
+                stems: tuple[int, ...] = ()) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Hashes of the words of `texts`, A to Z taken as a to z; NULL counts as empty.
+
+    Yields (first text, hashes, ends) for one stretch of texts after another; ends[i] to ends[i + 1] are
+    the hashes of text first + i.  With `stems`, hashes has one more row for each number of bytes: the
+    hashes of the words cut to so many bytes.
+    """
+    for first, raw, edges in stretches(texts):
+        starts, ends = word_places(raw, edges, inside)
+        stops = np.stack([ends, *[np.minimum(ends, starts + n) for n in stems]]) if stems else ends
+        yield first, place_hashes(raw, starts, stops), np.searchsorted(starts, edges)
