@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bloomhouse.llm import crossentropy, fingerprints, jaccard, mixing, neighbours, packing, quality, sharding, toxicity, wavelet
+from bloomhouse.llm import (crossentropy, fingerprints, jaccard, languages, mixing, neighbours, packing, quality, sharding, toxicity,
+                            wavelet)
 from bloomhouse.llm.storage import table
 from bloomhouse.llm.tokens import tokenizer_path
 from bloomhouse.workspace import new_run_folder
@@ -77,6 +78,13 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return _decided(quality.scored(docs, ensemble), held_out)
 
 
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document by its letter n-grams; a fifth of the documents is held out of learning."""
+    docs, held_out = table(spark, folder, "documents"), _held_out(5, 0)
+    found = languages.predicted(docs, languages.fit(docs, usable=~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that each document belongs to, by shared word 5-grams."""
     return jaccard.linked_groups(table(spark, folder, "documents"))
