@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bloomhouse.llm import (crossentropy, fingerprints, jaccard, languages, mixing, neighbours, packing, quality, sharding, toxicity,
-                            wavelet)
+from bloomhouse.llm import (crossentropy, fingerprints, jaccard, languages, mixing, neighbours, packing, quality, search, sharding,
+                            toxicity, wavelet)
 from bloomhouse.llm.storage import table
 from bloomhouse.llm.tokens import tokenizer_path
 from bloomhouse.workspace import new_run_folder
@@ -78,6 +78,11 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return _decided(quality.scored(docs, ensemble), held_out)
 
 
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that best match the words of each benchmark passage."""
+    return search.ranked(table(spark, folder, "documents"), table(spark, folder, "benchmark"), k=20)
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document by its letter n-grams; a fifth of the documents is held out of learning."""
     docs, held_out = table(spark, folder, "documents"), _held_out(5, 0)
