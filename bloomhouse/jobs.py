@@ -98,7 +98,7 @@ def fact_wide(spark: SparkSession, folder: str) -> DataFrame:
     """The wide table for BI tools, written and then published in the catalog under its stable name."""
     run = new_run_folder(spark, "wide")
     star_from(spark, folder).wide.write.parquet(run)
-    publish(spark, {WIDE_TABLE: run})
+    publish(spark, WIDE_TABLE, run)
     return spark.read.parquet(run)
 
 

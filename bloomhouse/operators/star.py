@@ -101,35 +101,43 @@ def with_calendar(fact: DataFrame, *parts: str, date_col: str = "date_id") -> Da
     return fact.select("*", *[attrs[p].alias(p) for p in parts])
 
 
-def fact_wide(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Each fact row with its calendar, customer and product attributes: the table BI tools import."""
-    cal = calendar_columns(F.col("date_id"))
+def fact_wide(staged_orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Each order with a known customer and product, with its calendar, customer and product attributes.
+
+    This is the table BI tools import.  It holds every column of the fact, so `fact_of_wide` needs no join.
+    """
     cust = customers.select("customer_id", F.col("name").alias("customer_name"), "country", "segment")
     prod = products.select("sku", "category", F.col("cost").alias("product_cost"),
                            F.col("active").alias("product_active"))
-    return (
-        fact.join(cust, "customer_id", "inner")
-        .join(prod, "sku", "inner")
-        .select(
-            "order_id",
-            F.col("date_id").alias("order_date"),
-            cal["year"].alias("year"),
-            cal["quarter"].alias("quarter"),
-            cal["month"].alias("month"),
-            cal["month_name"].alias("month_name"),
-            "channel",
-            "quantity",
-            "unit_price",
-            "revenue",
-            "cost",
-            "margin",
-            "customer_id",
-            "customer_name",
-            "country",
-            "segment",
-            "sku",
-            "category",
-            "product_cost",
-            "product_active",
-        )
+    return wide_columns(staged_orders.join(cust, "customer_id", "inner").join(prod, "sku", "inner"))
+
+
+def wide_columns(joined: DataFrame) -> DataFrame:
+    """The columns of the wide table from staged orders that carry their customer's and product's attributes."""
+    cal = calendar_columns(F.col("order_date"))
+    line_cost = line_amount(F.col("product_cost") * F.col("quantity"), "cost", "order_id")
+    return joined.withColumn("cost", line_cost).select(
+        "order_id",
+        "order_date",
+        *[cal[part].alias(part) for part in ("year", "quarter", "month", "month_name")],
+        "channel",
+        "quantity",
+        "unit_price",
+        "revenue",
+        "cost",
+        line_amount(F.col("revenue") - F.col("cost"), "margin", "order_id").alias("margin"),
+        "customer_id",
+        "customer_name",
+        "country",
+        "segment",
+        "sku",
+        "category",
+        "product_cost",
+        "product_active",
     )
+
+
+def fact_of_wide(wide: DataFrame) -> DataFrame:
+    """The fact's columns of the wide table."""
+    return wide.withColumnRenamed("order_date", "date_id").select(
+        "order_id", "customer_id", "sku", "date_id", "quantity", "unit_price", "revenue", "cost", "margin", "channel")

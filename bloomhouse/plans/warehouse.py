@@ -39,7 +39,7 @@ class Star:
 
     @property
     def wide(self) -> DataFrame:
-        return star_ops.fact_wide(self.fact, self.customers, self.products)
+        return star_ops.fact_wide(self.orders, self.customers, self.products)
 
     @property
     def orphans(self) -> DataFrame:

@@ -20,7 +20,7 @@ def test_refresh_publishes_and_reruns_identically(spark):
     warehouse.refresh(*raw_feeds(spark), run_id="r2")
     assert warehouse.current_run() == "r2"
     assert sorted(map(tuple, warehouse.table("consumption", "fact_orders").collect())) == fact1
-    assert spark.newSession().table("bloomhouse.vw_fact_full").count() == 5
+    assert spark.newSession().table("bloomhouse.sales_wide").count() == 5
     assert kpis.kpi_totals(spark.table("bloomhouse.fact_orders")).first()["order_count"] == 5
     runs = history.warehouse_run_history(warehouse.log()).collect()
     assert [(r["raw_rows"], r["consumption_rows"]) for r in runs] == [(20, 8 + 4 + 4 + 5 + 5)] * 2
@@ -36,7 +36,7 @@ def test_failed_refresh_keeps_previous_layers(spark):
     with pytest.raises(RefreshFailed):
         warehouse.refresh(*bad, run_id="bad")
     assert warehouse.current_run() == "good"
-    assert spark.table("bloomhouse.vw_fact_full").count() == 5
+    assert spark.table("bloomhouse.sales_wide").count() == 5
     assert history.warehouse_run_history(warehouse.log()).count() == 1
     assert warehouse.table("consumption", "fact_orders").count() == 5
 
