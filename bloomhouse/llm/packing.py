@@ -33,7 +33,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int, end_id: int) -> Dat
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer).encode
-        for batch in slices(batches, 2000):
+        for batch in slices(batches, 1000):
             rows = []
             ids = encode([t or "" for t in batch.column(1).to_pylist()])
             for doc, data in zip(batch.column(0).to_pylist(), ids, strict=True):

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from bloomhouse.llm.samples import labelled_sample
-from bloomhouse.llm.text import slices, word_hashes
+from bloomhouse.llm.text import word_hashes
 
 SAMPLE, TREES, DEPTH, LEAST = 1500, 20, 3, 10
 
@@ -143,16 +143,16 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None, each:
 
 
 def measured(docs: DataFrame, prefix: str = "") -> DataFrame:
-    """`docs` with the columns of STATISTICS, `prefix` before their names."""
-    text = docs.columns.index("text")
+    """`docs` with the columns of STATISTICS, `prefix` before their names.  Only the texts travel to Python."""
     names = [prefix + name for name in STATISTICS]
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            statistics = map(pa.array, text_statistics(batch.column(text)).T)
-            yield pa.RecordBatch.from_arrays([*batch.columns, *statistics], [*batch.schema.names, *names])
+    def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.StructArray.from_arrays([pa.array(column) for column in text_statistics(texts).T], names)
 
-    return docs.mapInArrow(measure, StructType([*docs.schema, *[StructField(n, DoubleType()) for n in names]]))
+    found = F.arrow_udf(measure, StructType([StructField(n, DoubleType()) for n in names]))("text")
+    kept = [F.col(f"`{c}`") for c in docs.columns if c not in names]
+    return docs.select(*kept, found.alias("_measured")).select(*kept, "_measured.*")
 
 
 def scored(docs: DataFrame, ensemble: RuleEnsemble) -> DataFrame:

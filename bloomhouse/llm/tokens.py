@@ -10,8 +10,8 @@ from functools import lru_cache
 
 import numpy as np
 
-#: Words that a worker remembers, about 150 MB; further ones are encoded anew in each batch.
-REMEMBERED = 800_000
+#: Words that a worker remembers, about 100 MB; further ones are encoded anew in each batch.
+REMEMBERED = 300_000
 #: Words encoded as one text.
 _RUN = 256
 _CUT = re.compile(r"(?<=\S)(?= )")
@@ -28,7 +28,10 @@ def encoder(path: str) -> "Encoder":
 
 
 class Encoder:
-    """Encodes texts to little-endian unsigned 32-bit ids, without special tokens."""
+    """Encodes texts to little-endian unsigned 32-bit ids, without adding special tokens.
+
+    A special token that stands in a text, such as <|endoftext|>, gets its own id.
+    """
 
     def __init__(self, path: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -41,8 +44,17 @@ class Encoder:
         self.width = np.zeros(max(vocabulary.values()) + 1, np.int64)
         for token, i in vocabulary.items():
             self.width[i] = len(token)
+        special = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(special) or r"(?!)")
         self.known: dict[str, bytes | None] = {}
 
+    def _with_special(self, text: str) -> bytes:
+        self.tokenizer.encode_special_tokens = False
+        try:
+            return self._whole(text)
+        finally:
+            self.tokenizer.encode_special_tokens = True
+
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
@@ -62,7 +74,8 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, equal to the tokenizer's own over the whole text."""
-        split = [t.split(" ") for t in texts]
+        special = [bool(self.special.search(t)) for t in texts]
+        split = [[""] if whole else t.split(" ") for t, whole in zip(texts, special, strict=True)]
         heads = [words.pop(0) for words in split]
         words = set().union(*split)
         fresh = self._learn(list(words.difference(self.known)))
@@ -72,7 +85,10 @@ class Encoder:
         else:
             ids = {w: ids[w] if w in ids else fresh[w] for w in words}
         out = []
-        for text, head, rest in zip(texts, heads, split, strict=True):
+        for text, whole, head, rest in zip(texts, special, heads, split, strict=True):
+            if whole:
+                out.append(self._with_special(text))
+                continue
             try:
                 out.append((self._whole(head) if head else b"") + b"".join(map(ids.__getitem__, rest)))
             except TypeError:  # a word that its neighbours could change

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bloomhouse.llm.samples import labelled_sample
-from bloomhouse.llm.text import ALPHANUMERIC, slices, word_hashes
+from bloomhouse.llm.text import ALPHANUMERIC, word_hashes
 
 #: A stem is a word cut to so many bytes.
 STEMS = (4, 5)
@@ -168,42 +168,35 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None, each:
     return net
 
 
+def _score_column(docs: DataFrame, net: Network | None) -> Column:
+    """The score of `text`; only the texts travel to Python."""
+    shared = docs.sparkSession.sparkContext.broadcast(net)  # a fixed size, about 4 MB
+
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.array([0.0 if shared.value is None else shared.value.score(w) for w in _words(texts)], pa.float64())
+
+    return F.arrow_udf(score, "double")("text")
+
+
+def _threshold(docs: DataFrame, net: Network | None) -> Column:
+    """The score from which a document counts as toxic in its language."""
+    least = F.lit(THRESHOLD if net else 1.0)
+    for language, value in (net.thresholds if net and "lang" in docs.columns else {}).items():
+        least = F.when(F.col("lang") == language, F.lit(value)).otherwise(least)
+    return least
+
+
 def scored(docs: DataFrame, net: Network | None) -> DataFrame:
     """doc_id, score (0 to 1) and toxic (score at or above the threshold of the document's language).
 
     NULL and empty texts get the score of a text without words.  Without a network every score is 0.
     """
-    lang = F.col("lang") if "lang" in docs.columns else F.lit(None)
-    shared = docs.sparkSession.sparkContext.broadcast(net)  # a fixed size, about 4 MB
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        for batch in slices(batches):
-            values = [0.0 if model is None else model.score(w) for w in _words(batch.column(1))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values, pa.float64()), batch.column(2)],
-                                             ["doc_id", "score", "lang"])
-
-    found = docs.select(F.col("doc_id").cast("long"), "text", lang.cast("string").alias("lang")).mapInArrow(
-        score, "doc_id long, score double, lang string")
-    least = F.lit(THRESHOLD)
-    for language, value in (net.thresholds if net else {}).items():
-        least = F.when(F.col("lang") == language, F.lit(value)).otherwise(least)
-    return found.select("doc_id", "score", (F.col("score") >= least).alias("toxic"))
+    found = docs.select("doc_id", _score_column(docs, net).alias("score"), _threshold(docs, net).alias("least"))
+    return found.select("doc_id", "score", (F.col("score") >= F.col("least")).alias("toxic"))
 
 
 def without_toxic(docs: DataFrame, net: Network | None) -> DataFrame:
     """The rows of `docs` that don't count as toxic, with all their columns.  NULL and empty texts stay."""
-    text, lang = docs.columns.index("text"), docs.columns.index("lang") if "lang" in docs.columns else None
-    shared = docs.sparkSession.sparkContext.broadcast(net)
-
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        for batch in slices(batches):
-            languages = batch.column(lang).to_pylist() if lang is not None else [None] * batch.num_rows
-            texts = batch.column(text)
-            least = [model.thresholds.get(x, THRESHOLD) if model else 1.0 for x in languages]
-            clean = [not texts[i].as_py() or model is None or model.score(w) < least[i]
-                     for i, w in enumerate(_words(texts))]
-            yield batch.filter(pa.array(clean, pa.bool_()))
-
-    return docs.mapInArrow(keep, docs.schema)
+    has_text = F.coalesce(F.col("text"), F.lit("")) != ""
+    return docs.where(~has_text | (_score_column(docs, net) < _threshold(docs, net)))

@@ -138,7 +138,7 @@ def write_index(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0) ->
                    "planes": [p.tobytes() for p in m.planes], "counts": [c.tobytes() for c in m.counts]}
             return pa.RecordBatch.from_pylist([row], _ARROW)
 
-        for batch in slices(batches, 2000):
+        for batch in slices(batches, 1000):
             keys, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
             for key, data in zip(keys, encode([t or "" for t in texts]), strict=True):
                 ids.append(key)

@@ -109,9 +109,7 @@ def test_best_fit_places_every_piece_once_without_gaps(counts):
 def whole_ids(tokenizer, text, end):
     from tokenizers import Tokenizer
 
-    t = Tokenizer.from_file(tokenizer)
-    t.encode_special_tokens = True
-    return [*t.encode(text or "", add_special_tokens=False).ids, end]
+    return [*Tokenizer.from_file(tokenizer).encode(text or "", add_special_tokens=False).ids, end]
 
 
 def checksum(ids):
