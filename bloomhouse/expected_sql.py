@@ -67,6 +67,7 @@ def expected_queries() -> dict[str, str]:
         "order_version_history": quality_sql.ORDER_VERSION_HISTORY_SQL,
         "channel_value_audit": quality_sql.CHANNEL_VALUE_AUDIT_SQL,
         "order_flow_reconciliation": quality_sql.ORDER_FLOW_RECONCILIATION_SQL,
+        "stream_warehouse_refresh": staging_sql.FACT_WIDE_SQL,
         "stage_orders_incremental": staging_sql.STAGE_ORDERS_SQL,
         "intake_batch": intake_sql.INTAKE_BATCH_SQL,
         "intake_stream": intake_sql.INTAKE_BATCH_SQL,

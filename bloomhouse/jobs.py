@@ -18,7 +18,7 @@ from bloomhouse.plans import approx, clusters, forecast, history, kpis
 from bloomhouse.plans.warehouse import Star, build_star
 from bloomhouse.plans.intake import OutcomeLog, run_batch
 from bloomhouse.plans.pipeline import Warehouse, together, write_star
-from bloomhouse.schemas import LANDING_LINES, RAW_ORDER_COLUMNS, SUBMISSIONS
+from bloomhouse.schemas import LANDING_LINES, RAW_CUSTOMER_COLUMNS, RAW_ORDER_COLUMNS, RAW_PRODUCT_COLUMNS, SUBMISSIONS
 from bloomhouse.sources import landing, tables
 from bloomhouse.sources.catalog import WIDE_TABLE, publish
 from bloomhouse.sources.intake_store import IntakeStore
@@ -26,6 +26,7 @@ from bloomhouse.streaming.intake import running_revenue, start_intake, start_run
 from bloomhouse.streaming.landing import LandingLoader, start_landing_load
 from bloomhouse.streaming.sources import stream_table
 from bloomhouse.streaming.staging import IncrementalStagedOrders, start_incremental_staging
+from bloomhouse.streaming.wide import LiveWideTable, start_wide_upkeep
 from bloomhouse.workspace import new_run_folder
 
 RAW_ORDERS_TEXT = ", ".join(f"{c} string" for c in RAW_ORDER_COLUMNS)
@@ -422,6 +423,16 @@ def stage_orders_incremental(spark: SparkSession, folder: str) -> DataFrame:
     return table.read()
 
 
+def stream_warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the three raw feeds into the live wide table; returns it by its published name."""
+    table = LiveWideTable(spark, new_run_folder(spark, "live-wide"))
+    feeds = [stream_table(spark, folder, name, ", ".join(f"{c} string" for c in columns), max_files_per_trigger=1)
+             for name, columns in (("raw_orders", RAW_ORDER_COLUMNS), ("raw_customers", RAW_CUSTOMER_COLUMNS),
+                                   ("raw_products", RAW_PRODUCT_COLUMNS))]
+    _await(start_wide_upkeep(*feeds, table))
+    return spark.table(f"{table.database}.{table.name}")
+
+
 def stream_landing_load(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_folder(spark, "landing-stream")
     loader = LandingLoader(spark, run)

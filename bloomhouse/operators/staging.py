@@ -122,8 +122,8 @@ def kept_versions(raw: DataFrame) -> DataFrame:
     )
 
 
-def staged_from_kept(kept: DataFrame) -> DataFrame:
-    """Staged order rows from `latest_versions` output."""
+def staged_from_kept(kept: DataFrame, *further: str) -> DataFrame:
+    """Staged order rows, with `further` columns, from `latest_versions` output."""
     k = F.col("kept")
     return kept.select(
         "order_id",
@@ -134,6 +134,7 @@ def staged_from_kept(kept: DataFrame) -> DataFrame:
         F.date_from_unix_date(-k["neg_day"]).alias("order_date"),
         k["ch"].alias("channel"),
         line_amount(k["q"] * k["p"], "revenue", "order_id").alias("revenue"),
+        *further,
     )
 
 

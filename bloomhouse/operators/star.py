@@ -106,14 +106,22 @@ def fact_wide(staged_orders: DataFrame, customers: DataFrame, products: DataFram
 
     This is the table BI tools import.  It holds every column of the fact, so `fact_of_wide` needs no join.
     """
-    cust = customers.select("customer_id", F.col("name").alias("customer_name"), "country", "segment")
-    prod = products.select("sku", "category", F.col("cost").alias("product_cost"),
-                           F.col("active").alias("product_active"))
-    return wide_columns(staged_orders.join(cust, "customer_id", "inner").join(prod, "sku", "inner"))
+    return wide_columns(staged_orders.join(customer_attributes(customers), "customer_id", "inner")
+                        .join(product_attributes(products), "sku", "inner"))
 
 
-def wide_columns(joined: DataFrame) -> DataFrame:
-    """The columns of the wide table from staged orders that carry their customer's and product's attributes."""
+def customer_attributes(customers: DataFrame) -> DataFrame:
+    """What the wide table shows of a customer."""
+    return customers.select("customer_id", F.col("name").alias("customer_name"), "country", "segment")
+
+
+def product_attributes(products: DataFrame) -> DataFrame:
+    """What the wide table shows of a product."""
+    return products.select("sku", "category", F.col("cost").alias("product_cost"), F.col("active").alias("product_active"))
+
+
+def wide_columns(joined: DataFrame, *further: str) -> DataFrame:
+    """The columns of the wide table, and `further` ones, from staged orders with their dimensions' attributes."""
     cal = calendar_columns(F.col("order_date"))
     line_cost = line_amount(F.col("product_cost") * F.col("quantity"), "cost", "order_id")
     return joined.withColumn("cost", line_cost).select(
@@ -134,6 +142,7 @@ def wide_columns(joined: DataFrame) -> DataFrame:
         "category",
         "product_cost",
         "product_active",
+        *further,
     )
 
 
