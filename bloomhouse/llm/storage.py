@@ -18,3 +18,14 @@ def written(rows: DataFrame, purpose: str) -> DataFrame:
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
+
+
+def use_small_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Let the session hand texts to Python at most `rows` at a time.
+
+    Spark's default of 10,000 suits short rows.  Documents of a few kilobytes make batches of tens of megabytes,
+    which every task holds several times, in the executor's own memory and in Python.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    now = int(spark.conf.get(name))
+    spark.conf.set(name, str(min(now, rows) if now > 0 else rows))
