@@ -169,32 +169,32 @@ def channel_share_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def margin_by_category(spark: SparkSession, folder: str) -> DataFrame:
     s = star_from(spark, folder)
-    return kpis.margin_by_category(s.fact, s.products)
+    return kpis.margin_by_category(s.sales, s.products)
 
 
 def monthly_margin_by_category(spark: SparkSession, folder: str) -> DataFrame:
     s = star_from(spark, folder)
-    return kpis.monthly_margin_by_category(s.fact, s.products)
+    return kpis.monthly_margin_by_category(s.sales, s.products)
 
 
 def sales_by_product(spark: SparkSession, folder: str) -> DataFrame:
     s = star_from(spark, folder)
-    return kpis.sales_by_product(s.fact, s.products)
+    return kpis.sales_by_product(s.sales, s.products)
 
 
 def top_products(spark: SparkSession, folder: str) -> DataFrame:
     s = star_from(spark, folder)
-    return kpis.top_products(s.fact, s.products)
+    return kpis.top_products(s.sales, s.products)
 
 
 def top_products_per_category(spark: SparkSession, folder: str) -> DataFrame:
     s = star_from(spark, folder)
-    return kpis.top_products_per_category(s.fact, s.products)
+    return kpis.top_products_per_category(s.sales, s.products)
 
 
 def active_product_sales(spark: SparkSession, folder: str) -> DataFrame:
     s = star_from(spark, folder)
-    return kpis.active_product_sales(s.fact, s.products)
+    return kpis.active_product_sales(s.sales, s.products)
 
 
 def products_without_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -452,7 +452,8 @@ def approx_revenue_quantiles_by_channel(spark: SparkSession, folder: str) -> Dat
 
 
 def approx_top_skus_by_units(spark: SparkSession, folder: str) -> DataFrame:
-    return approx.approx_top_skus_by_units(star_from(spark, folder).fact)
+    s = star_from(spark, folder)
+    return approx.approx_top_skus_by_units(s.sales, s.products)
 
 
 def _sales(spark: SparkSession, folder: str, key: str) -> DataFrame:

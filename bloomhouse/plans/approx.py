@@ -38,8 +38,10 @@ def approx_revenue_quantiles_by_channel(fact: DataFrame) -> DataFrame:
     )
 
 
-def approx_top_skus_by_units(fact: DataFrame, k: int = 20) -> DataFrame:
+def approx_top_skus_by_units(sales: DataFrame, products: DataFrame, k: int = 20) -> DataFrame:
+    """The `k` known products with the most units."""
     return (
-        fact.groupBy("sku").agg(F.sum("quantity").cast("bigint").alias("units_estimate"))
+        sales.groupBy("sku").agg(F.sum("quantity").cast("bigint").alias("units_estimate"))
+        .join(products.select("sku"), "sku")
         .orderBy(F.desc("units_estimate"), "sku").limit(k)
     )

@@ -121,8 +121,24 @@ def channel_share_by_month(fact: DataFrame) -> DataFrame:
     ).orderBy("year", "month", "channel")
 
 
-def _by_sku(fact: DataFrame, *extra: str) -> DataFrame:
-    return fact.groupBy("sku", *extra).agg(*_measures(units=True))
+def _by_product(sales: DataFrame, products: DataFrame, attribute: str, *extra: str) -> DataFrame:
+    """Units, revenue, margin and orders of each sold sku, with an `attribute` of the product.
+
+    `sales` is the fact, or orders that don't carry their costs yet (`Star.sales`).  Those are added up first and
+    get their cost afterwards, as unit cost x units: the join meets one row for each sku, and a sku with a large
+    part of all orders is added up by many tasks.  Such a report fails if the largest revenue and the largest cost
+    of a sku together don't fit an order's amounts.
+    """
+    if "margin" in sales.columns:
+        return sales.groupBy("sku", *extra).agg(*_measures(units=True)).join(products.select("sku", attribute), "sku")
+    totals = sales.groupBy("sku", *extra).agg(
+        *_measures(units=True, margin=False), F.max("quantity").alias("most"), F.max(F.abs("revenue")).alias("dearest"))
+    rows = totals.join(products.select("sku", attribute, "cost"), "sku")
+    largest = F.col("dearest") + F.abs("cost") * F.col("most")
+    error = F.raise_error(F.concat(F.lit("an order of "), F.col("sku"), F.lit(" may be too large")))
+    margin = (F.col("revenue") - (F.col("cost") * F.col("units"))).cast("decimal(38,2)")
+    fits = largest < F.lit(10 ** 12)
+    return rows.withColumn("margin", F.when(fits, margin).otherwise(error.cast("decimal(38,2)"))).drop("most", "dearest", "cost")
 
 
 def _by_customer(fact: DataFrame, *extra: str) -> DataFrame:
@@ -131,8 +147,7 @@ def _by_customer(fact: DataFrame, *extra: str) -> DataFrame:
 
 def sales_by_product(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Units, revenue and margin for every sold sku, with its category."""
-    return _by_sku(fact).join(products.select("sku", "category"), "sku", "inner").select(
-        "sku", "category", "units", "revenue", "margin")
+    return _by_product(fact, products, "category").select("sku", "category", "units", "revenue", "margin")
 
 
 def top_products(fact: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
@@ -153,7 +168,7 @@ def top_customers(fact: DataFrame, customers: DataFrame, k: int = 10) -> DataFra
 
 
 def margin_by_category(fact: DataFrame, products: DataFrame) -> DataFrame:
-    per = _by_sku(fact).join(products.select("sku", "category"), "sku", "inner")
+    per = _by_product(fact, products, "category")
     return (
         per.groupBy("category").agg(exact_sum("revenue").alias("revenue"), exact_sum("margin").alias("margin"))
         .select("category", "revenue", "margin", _pct("margin", "revenue").alias("margin_pct"))
@@ -162,8 +177,7 @@ def margin_by_category(fact: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def monthly_margin_by_category(fact: DataFrame, products: DataFrame) -> DataFrame:
-    per = _by_sku(with_calendar(fact, "year", "month"), "year", "month").join(
-        products.select("sku", "category"), "sku", "inner")
+    per = _by_product(with_calendar(fact, "year", "month"), products, "category", "year", "month")
     return (
         per.groupBy("year", "month", "category")
         .agg(exact_sum("revenue").alias("revenue"), exact_sum("margin").alias("margin"))
@@ -191,7 +205,7 @@ def sales_by_segment(fact: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def active_product_sales(fact: DataFrame, products: DataFrame) -> DataFrame:
-    per = _by_sku(fact).join(products.select("sku", "active"), "sku", "inner")
+    per = _by_product(fact, products, "active")
     return per.groupBy("active").agg(
         F.count(F.lit(1)).alias("products"),
         F.sum("units").cast("bigint").alias("units"),

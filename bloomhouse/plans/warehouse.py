@@ -25,6 +25,12 @@ class Star:
     def fact(self) -> DataFrame:
         return star_ops.fact_orders(self.orders, self.customers, self.products)
 
+    @property
+    def sales(self) -> DataFrame:
+        """Orders of known customers without their costs, for reports that add up each product's orders first."""
+        known = self.orders.join(self.customers.select("customer_id"), "customer_id", "left_semi")
+        return known.withColumnRenamed("order_date", "date_id")
+
     @property
     def calendar(self) -> DataFrame:
         return star_ops.dim_date(self.orders)

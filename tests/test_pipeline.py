@@ -2,7 +2,9 @@ import pytest
 
 from bloomhouse.plans import history, kpis
 from bloomhouse.plans.pipeline import RefreshFailed, Warehouse
+from bloomhouse.sources.catalog import RunTables
 from bloomhouse.sources.csv_files import read_csv_files
+from bloomhouse.sources.steps import Steps, StepTaken
 from bloomhouse.workspace import new_run_folder
 from tests.fixtures import ORDERS, raw_feeds
 
@@ -58,3 +60,80 @@ def test_csv_values_load_exactly(spark, tmp_path):
     other.write_text("sku,category,active,cost\nK3,x,True,2\n")
     with pytest.raises(Exception, match="(?i)header"):
         read_csv_files(spark, [str(path), str(other)], ["sku", "category"]).collect()
+
+
+def published(spark):
+    """Rows that each published name has, and the product categories that the wide table shows."""
+    names = ["fact_orders", "dim_date", "dim_customer", "dim_product", "sales_wide"]
+    return [spark.table(f"bloomhouse.{n}").count() for n in names], {
+        r.category for r in spark.table("bloomhouse.sales_wide").select("category").distinct().collect()}
+
+
+@pytest.mark.parametrize("target, method", [
+    (Warehouse, "_build"), (RunTables, "offer"), (Steps, "take"), (Warehouse, "_log")])
+def test_a_failure_at_any_step_leaves_the_earlier_run_current(spark, monkeypatch, target, method):
+    warehouse = Warehouse(spark, new_run_folder(spark, "test-failures"))
+    warehouse.refresh(*raw_feeds(spark), run_id="good")
+    before, original, calls = published(spark), getattr(target, method), []
+
+    def fails_at_first(*args, **kwargs):
+        calls.append(method)
+        if len(calls) > 1:  # the failure is logged
+            return original(*args, **kwargs)
+        if method in ("_build", "offer", "_log"):
+            original(*args, **kwargs)  # fails after its work is done
+        raise OSError("made up for the test")
+
+    monkeypatch.setattr(target, method, fails_at_first)
+    with pytest.raises(OSError, match="made up"):
+        warehouse.refresh(*raw_feeds(spark, orders=ORDERS[:3]), run_id="failing")
+    assert warehouse.current_run() == "good" and published(spark) == before
+    log = warehouse.log()
+    assert history.warehouse_run_history(log).count() == 1
+    assert {r.run for r in log.where("event = 'failed'").collect()} == {"failing"}
+    warehouse.refresh(*raw_feeds(spark, orders=ORDERS[:3]), run_id="next")
+    assert warehouse.current_run() == "next" and published(spark) != before
+
+
+def test_withdrawing_returns_all_names_to_the_run_before(spark):
+    warehouse = Warehouse(spark, new_run_folder(spark, "test-withdraw"))
+    with pytest.raises(RefreshFailed):
+        warehouse.withdraw()
+    warehouse.refresh(*raw_feeds(spark), run_id="one")
+    one = published(spark)
+    warehouse.refresh(*raw_feeds(spark, orders=ORDERS[:4], products=[("K1", "Luxury", "1.00", "True"), ("K2", "", "1.00", "yes")]),
+                      run_id="two")
+    two = published(spark)
+    assert two != one
+    warehouse.refresh(*raw_feeds(spark, orders=ORDERS[:1]), run_id="three")
+    assert warehouse.withdraw() == "two" and published(spark) == two
+    assert warehouse.withdraw() == "one" and published(spark) == one
+    with pytest.raises(RefreshFailed):
+        warehouse.withdraw()
+    assert warehouse.current_run() == "one" and published(spark) == one
+    warehouse.refresh(*raw_feeds(spark), run_id="four")
+    assert warehouse.withdraw() == "one"
+
+
+def test_a_refresh_does_not_replace_a_run_published_meanwhile(spark, monkeypatch):
+    warehouse = Warehouse(spark, new_run_folder(spark, "test-meanwhile"))
+    build = Warehouse._build
+
+    def slow_build(self, *args):
+        build(self, *args)
+        monkeypatch.setattr(Warehouse, "_build", build)
+        Warehouse(spark, self.folder).refresh(*raw_feeds(spark), run_id="quick")
+
+    monkeypatch.setattr(Warehouse, "_build", slow_build)
+    with pytest.raises(RefreshFailed, match="meanwhile"):
+        warehouse.refresh(*raw_feeds(spark), run_id="slow")
+    assert warehouse.current_run() == "quick"
+
+
+def test_a_step_is_taken_once_and_whole(spark):
+    steps = Steps(spark, new_run_folder(spark, "test-steps"))
+    assert steps.latest() is None
+    steps.take(0, {"a": "é"})
+    with pytest.raises(StepTaken):
+        steps.take(0, {"a": "b"})
+    assert steps.latest()["a"] == "é" and steps.read(1) is None

@@ -34,3 +34,17 @@ def test_top_k_per_group_limits_before_shuffle(spark, small_folder):
     df = jobs.top_products_per_category(spark, small_folder)
     text = df._jdf.queryExecution().sparkPlan().toString()
     assert "WindowGroupLimit" in text
+
+
+@pytest.mark.parametrize("name", ["sales_by_product", "top_products", "margin_by_category", "monthly_margin_by_category",
+                                  "active_product_sales", "top_products_per_category", "approx_top_skus_by_units"])
+def test_orders_are_added_up_by_sku_before_they_meet_the_products(spark, small_folder, name):
+    """Below the join with the products: a partial sum in every task, an exchange by sku, then the final sum."""
+    lines = plan(getattr(jobs, name)(spark, small_folder)).splitlines()
+    depth = {i: len(line) - len(line.lstrip(" :+-*()0123456789")) for i, line in enumerate(lines)}
+    sums = [i for i, line in enumerate(lines) if "HashAggregate" in line and "partial_sum(quantity" in line]
+    assert len(sums) == 1
+    above = [lines[i] for i in range(sums[0]) if depth[i] < depth[sums[0]] and all(depth[i] < depth[j] for j in range(i + 1, sums[0]))]
+    joins = [i for i, line in enumerate(above) if "Join" in line]
+    exchanges = [i for i, line in enumerate(above) if "Exchange hashpartitioning(sku" in line]
+    assert joins and exchanges and joins[-1] < exchanges[-1]

@@ -40,10 +40,11 @@ def test_revenue_quantiles_within_rank_bound(spark, small_folder):
 
 
 def test_top_skus_by_units_bounds(spark, small_folder):
-    fact = jobs.star_from(spark, small_folder).fact
+    star = jobs.star_from(spark, small_folder)
+    fact, products = star.fact, star.products
     units = {r["sku"]: r["u"] for r in fact.groupBy("sku").agg(F.sum("quantity").alias("u")).collect()}
     total = sum(units.values())
-    got = [(r["sku"], r["units_estimate"]) for r in approx.approx_top_skus_by_units(fact).collect()]
+    got = [(r["sku"], r["units_estimate"]) for r in approx.approx_top_skus_by_units(fact, products).collect()]
     assert len(got) <= 20
     assert [e for _, e in got] == sorted((e for _, e in got), reverse=True)
     for sku, estimate in got:
