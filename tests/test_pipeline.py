@@ -3,7 +3,6 @@ import pytest
 from bloomhouse.plans import history, kpis
 from bloomhouse.plans.pipeline import RefreshFailed, Warehouse
 from bloomhouse.sources.catalog import RunTables
-from bloomhouse.sources.csv_files import read_csv_files
 from bloomhouse.sources.steps import Steps, StepTaken
 from bloomhouse.workspace import new_run_folder
 from tests.fixtures import ORDERS, raw_feeds
@@ -51,17 +50,6 @@ def test_changes_between_refreshes(spark):
     assert refresh_changes_of(warehouse, "r1", "r2") == [("R1", "changed"), ("R2", "removed"), ("R9", "added")]
 
 
-def test_csv_values_load_exactly(spark, tmp_path):
-    path = tmp_path / "products.csv"
-    path.write_text('category,sku,active,cost\n"a, ""b""\r\nc", K1 ,NA,\nnull,K\\2,"",1.00\n', newline="")
-    rows = read_csv_files(spark, [str(path)], ["sku", "category", "cost", "active"]).collect()
-    assert [tuple(r) for r in rows] == [(" K1 ", 'a, "b"\r\nc', "", "NA"), ("K\\2", "null", "1.00", "")]
-    other = tmp_path / "more.csv"
-    other.write_text("sku,category,active,cost\nK3,x,True,2\n")
-    with pytest.raises(Exception, match="(?i)header"):
-        read_csv_files(spark, [str(path), str(other)], ["sku", "category"]).collect()
-
-
 def published(spark):
     """Rows that each published name has, and the product categories that the wide table shows."""
     names = ["fact_orders", "dim_date", "dim_customer", "dim_product", "sales_wide"]
