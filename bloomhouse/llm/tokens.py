@@ -4,14 +4,15 @@ The tokenizer is run once for each new word of a task instead of each occurrence
 single spaces, where this kind of tokenizer always begins a new token, and the words' ids are joined.
 """
 
+import gc
 import os
 import re
 from functools import lru_cache
 
 import numpy as np
 
-#: Words that a worker remembers, about 100 MB; further ones are encoded anew in each batch.
-REMEMBERED = 300_000
+#: Words that a worker remembers, about 150 MB; further ones are encoded anew in each batch.
+REMEMBERED = 800_000
 #: Words encoded as one text.
 _RUN = 256
 _CUT = re.compile(r"(?<=\S)(?= )")
@@ -73,7 +74,20 @@ class Encoder:
         return found
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, equal to the tokenizer's own over the whole text."""
+        """The ids of each text, equal to the tokenizer's own over the whole text.
+
+        Python's search for reference cycles is paused: it would go through the lists of words again and again,
+        and they form none.
+        """
+        searching = gc.isenabled()
+        gc.disable()
+        try:
+            return self._encode(texts)
+        finally:
+            if searching:
+                gc.enable()
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
         special = [bool(self.special.search(t)) for t in texts]
         split = [[""] if whole else t.split(" ") for t, whole in zip(texts, special, strict=True)]
         heads = [words.pop(0) for words in split]
