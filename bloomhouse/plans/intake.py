@@ -9,11 +9,12 @@ retried batch idempotent.
 """
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bloomhouse.operators import intake
+from bloomhouse.sources.batches import Batches, bucket_of
 from bloomhouse.sources.intake_store import IntakeStore
 
 EVALUATED = T.StructType([
@@ -34,33 +35,46 @@ EVALUATED = T.StructType([
 ])
 
 
+def lookup_key() -> Column:
+    """What decides the bucket of a submission's record."""
+    return F.coalesce(F.col("order_id"), F.col("seq").cast("string"))
+
+
 class OutcomeLog:
-    """Evaluated submissions of every batch, one Parquet partition `batch=<name>` per batch."""
+    """Evaluated submissions of every batch, in hash buckets of their order id.
+
+    A submission that is delivered again has the same order id, and one without an id lies in the bucket of its
+    seq, so whatever can concern a batch is in the buckets of the batch's own submissions.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        empty = spark.createDataFrame([], T.StructType(EVALUATED.fields[:-1]))
-        empty.write.mode("ignore").parquet(f"{self.folder}/batch=_empty")
+        self.batches = Batches(spark, self.folder, T.StructType(EVALUATED.fields[:-1]), key=lookup_key())
 
-    def records(self, exclude: str | None = None) -> DataFrame:
-        """Every record of every batch except `exclude`."""
-        rows = self.spark.read.schema(EVALUATED).parquet(self.folder).where(F.col("batch") != "_empty")
-        if exclude is not None:
-            rows = rows.where(F.col("batch") != F.lit(exclude))
-        return rows
+    def records(self, exclude: str | None = None, buckets: list[int] | None = None) -> DataFrame:
+        """Every record of every batch except `exclude`, or those in `buckets`."""
+        return self.batches.read(exclude, buckets).drop("bucket")
 
     def read(self, exclude: str | None = None) -> DataFrame:
         """The current outcome of every seq: its record from the latest batch that wrote one."""
-        latest = self.records(exclude).groupBy("seq").agg(
-            F.max_by(F.struct(*[f.name for f in EVALUATED.fields if f.name != "seq"]), "batch").alias("r"))
-        return latest.select("seq", "r.*")
+        return _latest_records(self.records(exclude))
 
     def batch(self, name: str) -> DataFrame:
-        return self.spark.read.schema(EVALUATED).parquet(self.folder).where(F.col("batch") == F.lit(name))
+        return self.records().where(F.col("batch") == F.lit(name))
 
     def write(self, evaluated: DataFrame, name: str) -> None:
-        evaluated.write.mode("overwrite").parquet(f"{self.folder}/batch={name}")
+        self.batches.write(evaluated, name)
+
+    def compact(self) -> bool:
+        """Fold finished batches together, keeping the current outcome of every seq."""
+        return self.batches.fold(lambda rows: _latest_records(rows, "batch", "bucket"))
+
+
+def _latest_records(records: DataFrame, *further: str) -> DataFrame:
+    columns = [f.name for f in EVALUATED.fields if f.name not in ("seq", "batch")]
+    latest = records.groupBy("seq").agg(F.max_by(F.struct(*columns, *further), "batch").alias("r"))
+    return latest.select("seq", "r.*")
 
 
 def run_batch(submissions: DataFrame, store: IntakeStore, log: OutcomeLog, name: str) -> DataFrame:
@@ -72,13 +86,15 @@ def run_batch(submissions: DataFrame, store: IntakeStore, log: OutcomeLog, name:
     as a duplicate in this batch and its stored row is retracted.  Returns the outcomes of
     this batch's submissions.
     """
-    seen = log.records(exclude=name).select("seq").join(submissions.select("seq"), "seq", "left_semi")
-    fresh = submissions.join(seen, "seq", "left_anti")
-    # The parsed and validated batch feeds the winners, the history lookup and the overrides;
-    # it is kept until the outcomes are written (recomputed from its lineage if a block is lost).
-    checked = intake.validate(intake.parse_submissions(fresh)).persist(StorageLevel.MEMORY_AND_DISK)
+    # The parsed and validated batch feeds the lookups, the winners and the overrides; it is kept
+    # until the outcomes are written (recomputed from its lineage if a block is lost).
+    arrived = intake.validate(intake.parse_submissions(submissions)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        evaluated, overridden = intake.judge(checked, store.base_ids(), log.records(exclude=name))
+        buckets = [row[0] for row in arrived.select(bucket_of(lookup_key())).distinct().collect()]  # at most BUCKETS
+        earlier = log.records(exclude=name, buckets=buckets)
+        seen = earlier.select("seq").join(arrived.select("seq"), "seq", "left_semi")
+        checked = arrived.join(seen, "seq", "left_anti")
+        evaluated, overridden = intake.judge(checked, store.base_ids(), earlier)
         demoted = overridden.select(
             "seq", "received_at", "order_id", F.lit("duplicate").alias("status"), F.lit("duplicate_id").alias("reason"),
             F.array().cast("array<string>").alias("missing"),
@@ -87,7 +103,7 @@ def run_batch(submissions: DataFrame, store: IntakeStore, log: OutcomeLog, name:
         )
         log.write(evaluated.withColumn("overrides", F.lit(False)).unionByName(demoted), name)
     finally:
-        checked.unpersist()
+        arrived.unpersist()
     written = log.batch(name)
     own = written.where(~F.col("overrides"))
     store.append(intake.accepted_rows(own, with_seq=True), name)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bloomhouse.schemas import INTAKE_STORE
+from bloomhouse.sources.batches import Batches
 
 EMPTY_BATCH = "_empty"
 STORE_COLUMNS = [f.name for f in INTAKE_STORE.fields]
@@ -31,24 +32,28 @@ class IntakeStore:
         self.rows_folder = f"{self.folder}/rows"
         self.retracted_folder = f"{self.folder}/retracted"
         self.base = base
+        self.rows, self.retracted = Batches(spark, self.rows_folder, STORED), Batches(spark, self.retracted_folder, STORED)
         for path in (self.rows_folder, self.retracted_folder):
             self.spark.createDataFrame([], STORED).write.mode("ignore").parquet(f"{path}/batch={EMPTY_BATCH}")
 
-    def _written(self, path: str, exclude: str | None) -> DataFrame:
-        rows = self.spark.read.schema(BATCHED).parquet(path).where(F.col("batch") != F.lit(EMPTY_BATCH))
-        if exclude is not None:
-            rows = rows.where(F.col("batch") != F.lit(exclude))
-        return rows
+    def _written(self, path: str) -> DataFrame:
+        return self.spark.read.schema(BATCHED).parquet(path).where(F.col("batch") != F.lit(EMPTY_BATCH))
 
     def appended(self, exclude: str | None = None) -> DataFrame:
         """Orders appended by intake runs and not retracted, with their seq and `batch` name."""
-        retracted = self._written(self.retracted_folder, exclude).select("seq")
-        return self._written(self.rows_folder, exclude).join(retracted, "seq", "left_anti")
+        return self.rows.read(exclude).join(self.retracted.read(exclude).select("seq"), "seq", "left_anti")
+
+    def compact(self) -> bool:
+        """Fold the small files of finished batches together, so that reading the store opens few of them.
+
+        Neither rows nor retractions are changed, so the store reads the same at any time before, while and after.
+        """
+        return any([self.rows.fold(), self.retracted.fold()])
 
     def movements(self, batches: list[str]) -> DataFrame:
         """The rows that `batches` appended (sign 1) and retracted (sign -1), with their `batch` name."""
-        added = self._written(self.rows_folder, None).withColumn("sign", F.lit(1))
-        removed = self._written(self.retracted_folder, None).withColumn("sign", F.lit(-1))
+        added = self._written(self.rows_folder).withColumn("sign", F.lit(1))
+        removed = self._written(self.retracted_folder).withColumn("sign", F.lit(-1))
         return added.unionByName(removed).where(F.col("batch").isin(batches))
 
     def base_ids(self) -> DataFrame:
@@ -66,9 +71,8 @@ class IntakeStore:
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Store `rows` (store columns and seq) as batch `batch`, replacing an earlier write of it."""
-        rows.select(*STORED.fieldNames()).write.mode("overwrite").parquet(f"{self.rows_folder}/batch={batch}")
+        self.rows.write(rows.select(*STORED.fieldNames()), batch)
 
     def retract(self, rows: DataFrame, batch: str) -> None:
         """Withdraw appended `rows` (store columns and seq), recorded as batch `batch`."""
-        rows.select(*STORED.fieldNames()).write.mode("overwrite").parquet(
-            f"{self.retracted_folder}/batch={batch}")
+        self.retracted.write(rows.select(*STORED.fieldNames()), batch)

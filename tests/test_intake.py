@@ -170,3 +170,37 @@ def test_late_smaller_seq_takes_the_id_over(spark):
         assert current == {3: ("accepted", None), 4: ("duplicate", "duplicate_id"), 5: ("duplicate", "duplicate_id")}
         stored = store.read().collect()
         assert [(r["order_id"], r["customer_id"]) for r in stored] == [("WEB-X", "EARLIER")]
+
+
+def test_compaction_changes_nothing_and_later_batches_see_all_ids(spark, tmp_path):
+    """However often the store and its log are compacted, outcomes and rows are those without compaction."""
+    results = []
+    for folds in ((), (1, 2, 3), (3, 3)):
+        folder = new_run_folder(spark, "test-compaction")
+        store, log = IntakeStore(spark, f"{folder}/store"), OutcomeLog(spark, f"{folder}/outcomes")
+        for number in range(4):
+            cases = [(seq, payload(seq, order_id=f"N{seq % 5}")) for seq in range(20 - 5 * number, 26 - 5 * number)]
+            run_batch(submissions(spark, cases), store, log, f"intake-{number:012d}")
+            for _ in range(folds.count(number)):
+                before = sorted(map(tuple, store.read().collect()))
+                log.compact()
+                store.compact()
+                assert sorted(map(tuple, store.read().collect())) == before
+        if folds:
+            assert len(log.batches.unfolded()) == 1 and len(store.rows.unfolded()) == 1
+        run_batch(submissions(spark, cases), store, log, f"intake-{3:012d}")  # a replay
+        results.append([sorted(map(str, store.read().collect())), sorted(map(str, log.read().drop("batch").collect()))])
+    assert results[0][0] and results[0] == results[1] == results[2]
+
+
+def test_a_batch_looks_up_only_the_buckets_of_its_ids(spark):
+    folder = new_run_folder(spark, "test-buckets")
+    store, log = IntakeStore(spark, f"{folder}/store"), OutcomeLog(spark, f"{folder}/outcomes")
+    run_batch(submissions(spark, [(seq, payload(seq, order_id=f"N{seq}")) for seq in range(200)]), store, log, "intake-0")
+    read, asked = log.batches.read, []
+    log.batches.read = lambda exclude=None, buckets=None: asked.append(buckets) or read(exclude, buckets)
+    again = run_batch(submissions(spark, [(300, payload(300, order_id="N7"))]), store, log, "intake-1").collect()
+    assert [row.reason for row in again] == ["duplicate_id"]
+    assert len(asked[0]) == 1
+    files = read(None, asked[0]).select("_metadata.file_path").distinct().collect()
+    assert {row[0].split("bucket=")[1].split("/")[0] for row in files} == {str(asked[0][0])}
