@@ -23,6 +23,8 @@ def expected_queries() -> dict[str, str]:
         "date_bounds": staging_sql.DATE_BOUNDS_SQL,
         "orphan_orders": staging_sql.ORPHAN_ORDERS_SQL,
         "fact_wide": staging_sql.FACT_WIDE_SQL,
+        "all_sales_wide": staging_sql.ALL_SALES_WIDE_SQL,
+        "recoverable_orders": staging_sql.RECOVERABLE_ORDERS_SQL,
         "kpi_totals": kpis_sql.KPI_TOTALS_SQL,
         "sales_by_month": kpis_sql.SALES_BY_MONTH_SQL,
         "sales_by_quarter": kpis_sql.SALES_BY_QUARTER_SQL,

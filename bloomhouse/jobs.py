@@ -20,7 +20,7 @@ from bloomhouse.plans.intake import OutcomeLog, run_batch
 from bloomhouse.plans.pipeline import Warehouse, together, write_star
 from bloomhouse.schemas import LANDING_LINES, RAW_CUSTOMER_COLUMNS, RAW_ORDER_COLUMNS, RAW_PRODUCT_COLUMNS, SUBMISSIONS
 from bloomhouse.sources import landing, tables
-from bloomhouse.sources.catalog import WIDE_TABLE, publish
+from bloomhouse.sources.catalog import ALL_SALES_TABLE, WIDE_TABLE, publish
 from bloomhouse.sources.intake_store import IntakeStore
 from bloomhouse.streaming.intake import running_revenue, start_intake, start_running_revenue
 from bloomhouse.streaming.landing import LandingLoader, start_landing_load
@@ -103,6 +103,14 @@ def fact_wide(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(run)
 
 
+def all_sales_wide(spark: SparkSession, folder: str) -> DataFrame:
+    """The wide table with the order app's orders added, written and published under a name of its own."""
+    s, run = star_from(spark, folder), new_run_folder(spark, "all-sales")
+    star_ops.all_sales_wide(s.wide, tables.intake_store(spark, folder), s.customers, s.products).write.parquet(run)
+    publish(spark, ALL_SALES_TABLE, run)
+    return spark.read.parquet(run)
+
+
 def date_bounds(spark: SparkSession, folder: str) -> DataFrame:
     return star_ops.date_bounds(stage_orders(tables.raw_orders(spark, folder)))
 
@@ -111,6 +119,12 @@ def orphan_orders(spark: SparkSession, folder: str) -> DataFrame:
     return star_from(spark, folder).orphans
 
 
+def recoverable_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders missing from the fact only because an id is padded or in the wrong case."""
+    s = star_from(spark, folder)
+    return star_ops.recoverable_orders(s.orders, s.customers, s.products)
+
+
 # Landed CSV files.
 
 def raw_order_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -145,8 +145,36 @@ FROM staged_orders o
 WHERE NOT (o.customer_id IN (SELECT customer_id FROM staged_customers))
    OR NOT (o.sku IN (SELECT sku FROM staged_products))"""
 
+RECOVERABLE_ORDERS_SQL = STAR.rstrip() + """,
+like_customers AS (SELECT lower(trim(customer_id, ' ')) AS plain, min(customer_id) AS id FROM staged_customers
+                   GROUP BY 1 HAVING count(*) = 1 AND plain <> ''),
+like_products AS (SELECT lower(trim(sku, ' ')) AS plain, min(sku) AS id FROM staged_products
+                  GROUP BY 1 HAVING count(*) = 1 AND plain <> ''),
+matched AS (
+  SELECT o.*, coalesce(c.customer_id, lc.id) AS matched_customer_id, coalesce(p.sku, lp.id) AS matched_sku
+  FROM staged_orders o
+  LEFT JOIN staged_customers c ON o.customer_id = c.customer_id LEFT JOIN staged_products p ON o.sku = p.sku
+  LEFT JOIN like_customers lc ON lower(trim(o.customer_id, ' ')) = lc.plain
+  LEFT JOIN like_products lp ON lower(trim(o.sku, ' ')) = lp.plain
+  WHERE c.customer_id IS NULL OR p.sku IS NULL)
+SELECT m.order_id, m.customer_id, m.sku, m.matched_customer_id, m.matched_sku, m.revenue,
+       CAST(m.revenue - p.cost * m.quantity AS DECIMAL(14,2)) AS margin
+FROM matched m JOIN staged_products p ON m.matched_sku = p.sku WHERE m.matched_customer_id IS NOT NULL"""
+
 FACT_WIDE_SQL = STAR + """
 SELECT f.order_id, f.date_id AS order_date, f.year, f.quarter, f.month, f.month_name, f.channel, f.quantity,
        f.unit_price, f.revenue, f.cost, f.margin, f.customer_id, c.name AS customer_name, c.country, c.segment,
        f.sku, p.category, p.cost AS product_cost, p.active AS product_active
 FROM cal_fact f JOIN staged_customers c ON f.customer_id = c.customer_id JOIN staged_products p ON f.sku = p.sku"""
+
+WIDE_COLUMNS = """order_id, order_date, year, quarter, month, month_name, channel, quantity, unit_price, revenue, cost, margin,
+       customer_id, customer_name, country, segment, sku, category, product_cost, product_active"""
+
+ALL_SALES_WIDE_SQL = FACT_WIDE_SQL.replace("\nSELECT f.order_id", ",\nwide AS (\nSELECT f.order_id") + f""")
+SELECT 'warehouse' AS source, {WIDE_COLUMNS} FROM wide
+UNION ALL
+SELECT 'intake', i.order_id, i.order_date, CAST(year(i.order_date) AS SMALLINT), CAST(quarter(i.order_date) AS SMALLINT),
+       CAST(month(i.order_date) AS SMALLINT), monthname(i.order_date), i.channel, i.quantity, i.unit_price,
+       i.quantity * i.unit_price, i.quantity * p.cost, i.quantity * i.unit_price - i.quantity * p.cost,
+       i.customer_id, c.name, c.country, c.segment, i.sku, p.category, p.cost, p.active
+FROM intake_orders i JOIN staged_customers c ON i.customer_id = c.customer_id JOIN staged_products p ON i.sku = p.sku"""

@@ -8,7 +8,7 @@ reseller can hold a tenth of all orders).  The calendar is never joined: its
 attributes are functions of the date and are computed on the fact rows.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bloomhouse.functions.calendar import calendar_columns
@@ -150,3 +150,48 @@ def fact_of_wide(wide: DataFrame) -> DataFrame:
     """The fact's columns of the wide table."""
     return wide.withColumnRenamed("order_date", "date_id").select(
         "order_id", "customer_id", "sku", "date_id", "quantity", "unit_price", "revenue", "cost", "margin", "channel")
+
+
+def _resolved(orders: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """`orders` with matched_`key`: the staged key that theirs equals, or else the only one that it is like, or NULL."""
+    def plain(column: str) -> Column:
+        return F.nullif(F.lower(F.trim(column)), F.lit(""))
+
+    exact = keys.select(F.col(key).alias("same"))
+    alike = keys.groupBy(plain(key).alias("plain")).agg(F.min(key).alias("like"), F.count(F.lit(1)).alias("keys")).where("keys = 1")
+    return (orders.join(exact, F.col(key) == F.col("same"), "left").join(alike, plain(key) == F.col("plain"), "left")
+            .withColumn(f"matched_{key}", F.coalesce("same", "like")).drop("same", "plain", "like", "keys"))
+
+
+def recoverable_orders(staged_orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Orders left out of the fact only because an id is padded or in the wrong case, with the ids they mean.
+
+    Ids are alike if they are equal without spaces around them and in lower case.  An order is recoverable if each
+    of its keys is known or like exactly one known key; blank keys are like no other.
+    """
+    orphans = orphan_orders(staged_orders, customers, products).select("order_id")
+    found = _resolved(_resolved(staged_orders.join(orphans, "order_id", "left_semi"), customers, "customer_id"), products, "sku")
+    costs = products.select(F.col("sku").alias("matched_sku"), "cost")
+    line_cost = line_amount(F.col("cost") * F.col("quantity"), "cost", "order_id")
+    return found.where("matched_customer_id is not null").join(costs, "matched_sku").select(
+        "order_id", "customer_id", "sku", "matched_customer_id", "matched_sku", "revenue",
+        line_amount(F.col("revenue") - line_cost, "margin", "order_id").alias("margin"))
+
+
+def all_sales_wide(wide: DataFrame, intake_orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """The wide table with the orders of the order app added, told apart by `source`.
+
+    Orders of the app are added if their customer and product are known.  Their amounts can be larger than those of
+    the feeds, so amounts have 24 digits.
+    """
+    amount = "decimal(24,2)"
+    cal = calendar_columns(F.col("order_date"))
+    known = intake_orders.join(customer_attributes(customers), "customer_id").join(product_attributes(products), "sku")
+    added = known.withColumns({
+        **{part: cal[part] for part in ("year", "quarter", "month", "month_name")},
+        "revenue": (F.col("quantity") * F.col("unit_price")).cast(amount),
+        "cost": (F.col("quantity") * F.col("product_cost")).cast(amount),
+    }).withColumn("margin", (F.col("revenue") - F.col("cost")).cast(amount))
+    own = wide.withColumns({name: F.col(name).cast(amount) for name in ("revenue", "cost", "margin")})
+    return own.select(F.lit("warehouse").alias("source"), *wide.columns).unionByName(
+        added.select(F.lit("intake").alias("source"), *wide.columns))

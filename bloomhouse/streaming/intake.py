@@ -24,11 +24,17 @@ from bloomhouse.sources.intake_store import BATCHED, EMPTY_BATCH, IntakeStore
 
 
 def start_intake(submissions: DataFrame, store: IntakeStore, log: OutcomeLog, checkpoint: str,
-                 stream_name: str = "intake", available_now: bool = True) -> StreamingQuery:
-    """Validate and store streamed submissions; one writer per store."""
+                 stream_name: str = "intake", available_now: bool = True, compact_every: int | None = None) -> StreamingQuery:
+    """Validate and store streamed submissions; one writer per store.
+
+    With `compact_every`, the store and the log are compacted after every so many micro-batches.
+    """
 
     def process(batch: DataFrame, batch_id: int) -> None:
         run_batch(batch, store, log, f"{stream_name}-{batch_id:012d}")
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            log.compact()
+            store.compact()
 
     writer = submissions.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
