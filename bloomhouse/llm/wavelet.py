@@ -46,10 +46,10 @@ class WaveletMatrix:
         order = (np.cumsum(seen) - 1).astype(np.uint16 if codes.size <= 1 << 16 else np.uint32)[tokens]
         zeros, planes, counts = [], [], []
         for bit in reversed(range(max(1, int(codes.size - 1).bit_length()))):
-            ones = (order >> bit) & 1 == 1
-            low = order[~ones]
+            ones = ((order >> bit) & 1).astype(bool)
+            low = np.flatnonzero(~ones)  # positions part random bits faster than masks do
             zeros.append(low.size)
-            order = np.concatenate([low, order[ones]])
+            order = np.concatenate([order.take(low), order.take(np.flatnonzero(ones))])
             packed = np.packbits(ones)
             padded = np.append(np.bitwise_count(packed), np.zeros(-packed.size % (STEP // 8), np.uint8))
             sums = padded.reshape(-1, STEP // 8).sum(1, dtype=np.uint32)
@@ -107,8 +107,8 @@ class WaveletMatrix:
         for level in reversed(range(len(self.planes))):
             ones = np.unpackbits(self.planes[level], count=self.size).view(bool)
             before = np.empty_like(order)
-            before[~ones] = order[:self.zeros[level]]
-            before[ones] = order[self.zeros[level]:] | order.dtype.type(1 << len(self.planes) - 1 - level)
+            before[np.flatnonzero(~ones)] = order[:self.zeros[level]]
+            before[np.flatnonzero(ones)] = order[self.zeros[level]:] | order.dtype.type(1 << len(self.planes) - 1 - level)
             order = before
         return self.codes[order]
 
