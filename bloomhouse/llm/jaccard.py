@@ -5,8 +5,9 @@ rarest shingles, so a class is listed under those.  The classes of one shingle s
 form tiles: runs of sizes near enough to be similar.  Candidates are compared by hashed bitmaps, whose
 differing bits bound the overlap from above, and the rest by exact intersection of their sorted sets.
 
-A group of many near copies is first joined through one comparison for each member.  After that, only
-classes of different groups that share a rare shingle are compared with each other.
+A group of many near copies is first joined through one comparison for each member, with the least edited
+copy of its tile.  After that only sets of different groups are compared, and only if they have so many rare
+shingles in common as similar sets of their sizes must have.
 """
 
 from collections.abc import Iterator
@@ -137,19 +138,42 @@ def _rare_shingles(docs: DataFrame, ranks: Broadcast) -> DataFrame:
 
 
 def _shared(listed: DataFrame) -> DataFrame:
-    """The rows of `listed` whose shingle another set has too, with `head`: the smallest set of the same size band."""
+    """The rows of `listed` whose shingle another set lists too, with `met`: how many such rows their set has."""
     whole = Window.partitionBy("shingle")
-    several = listed.withColumns({"_low": F.min("set_id").over(whole), "_high": F.max("set_id").over(whole)}).where(
-        F.col("_low") != F.col("_high")).drop("_low", "_high")
+    several = written(listed.withColumns({"_low": F.min("set_id").over(whole), "_high": F.max("set_id").over(whole)}).where(
+        F.col("_low") != F.col("_high")).drop("_low", "_high").distinct(), "several")
+    return several.join(several.groupBy("set_id").agg(F.count(F.lit(1)).alias("met")), "set_id")
+
+
+def _nearest_heads(shared: DataFrame) -> DataFrame:
+    """For each set (a) the head (b) that it meets most often.
+
+    The sets of one shingle and size band form a tile.  Its head is the set with the fewest rare shingles of its
+    own, which is the least edited one among copies.
+    """
     band = F.floor(F.log("size") / F.log(F.lit(WHOLE / PART)) + 1e-9).cast("int")
-    tile = Window.partitionBy("shingle", "band").orderBy("size", "set_id")
-    return several.withColumn("band", band).withColumn("head", F.first("set_id").over(tile))
+    tiles = shared.withColumn("band", band)
+    own = F.col("size") - F.ceil(F.col("size") * PART / WHOLE) + 1 - F.col("met")
+    heads = tiles.groupBy("shingle", "band").agg(F.min(F.struct(own.alias("own"), "set_id")).alias("first")).select(
+        "shingle", "band", F.col("first.set_id").alias("head"))
+    return tiles.join(heads, ["shingle", "band"]).where(F.col("set_id") != F.col("head")).groupBy(
+        F.col("set_id").alias("a")).agg(F.mode("head").alias("b"))
 
 
 def _sizes_fit(one: str, other: str) -> Column:
     return F.least(one, other) * WHOLE >= F.greatest(one, other) * PART
 
 
+def _least_common(one: Column, other: Column) -> Column:
+    """How many of their listed shingles two sets of these sizes share at least, if they are similar.
+
+    Up to the last listed shingle of one of the two, both list all they have.  Behind it that one has
+    ceil(4/5 * size) - 1 more, and all of them together must reach the overlap, 4/9 of both sizes.
+    """
+    overlap = F.ceil((one + other) * PART / (PART + WHOLE))
+    return F.greatest(F.lit(1), overlap - F.ceil(F.greatest(one, other) * PART / WHOLE) + 1)
+
+
 def _marked(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows of `docs` whose doc_id is in `wanted`, and few others.
 
@@ -221,22 +245,47 @@ def _labelled(rows: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _between_groups(shared: DataFrame, links: DataFrame) -> DataFrame:
-    """Pairs of sets that share a rare shingle and could be similar, but are not joined by `links` yet.
+    """a, b, common: sets that share enough rare shingles to be similar, but are not joined by `links` yet.
 
     Of the groups that meet at a shingle the largest is not compared with itself, only with the others.
     """
-    rows = written(_labelled(shared.select("shingle", "set_id", "size"), links), "labelled")
-    meeting = rows.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
-        F.col("low") != F.col("high")).select("shingle")
-    mixed = written(rows.join(meeting, "shingle"), "meeting")
+    rows = written(_labelled(shared, links), "labelled")
+    meeting = rows.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                          F.min("size").alias("small"), F.max("size").alias("large")).where(
+        F.col("low") != F.col("high")).drop("low", "high")
+    # A set that shares too few rare shingles for any size it meets here has no copy here.  Rounding can take one off.
+    size = F.col("size")
+    small = F.greatest("small", F.ceil(size * PART / WHOLE))
+    large = F.least("large", F.floor(size * WHOLE / PART))
+    mixed = written(rows.join(meeting, "shingle").where(
+        F.col("met") + 1 >= F.least(_least_common(size, small), _least_common(size, large))).drop("small", "large"), "meeting")
     largest = mixed.groupBy("shingle").agg(F.mode("component").alias("largest"))
     few = mixed.join(largest, "shingle").where(F.col("component") != F.col("largest")).select(
-        "shingle", "largest", F.col("set_id").alias("a"), F.col("size").alias("n"), F.col("component").alias("own"))
-    other = mixed.withColumnsRenamed({"set_id": "b", "size": "m"})
+        "shingle", "largest", F.col("set_id").alias("a"), F.col("size").alias("n"), F.col("component").alias("own"),
+        F.col("met").alias("met_a"))
+    other = mixed.withColumnsRenamed({"set_id": "b", "size": "m", "met": "met_b"})
+    least = _least_common(F.col("n"), F.col("m"))
     return few.join(other, "shingle").where(
         (F.col("own") != F.col("component")) & _sizes_fit("n", "m")
-        & ((F.col("component") == F.col("largest")) | (F.col("a") < F.col("b")))).select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        & (F.least("met_a", "met_b") >= least)
+        & ((F.col("component") == F.col("largest")) | (F.col("a") < F.col("b")))).groupBy(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(
+        F.count(F.lit(1)).alias("common"), F.first(least).alias("least")).where(
+        F.col("common") >= F.col("least")).drop("least")
+
+
+def _likeliest(pairs: DataFrame) -> DataFrame:
+    """For each set of `pairs` its pair with the most common shingles."""
+    ends = pairs.select("a", "b", "common", F.explode(F.array("a", "b")).alias("end"))
+    return ends.groupBy("end").agg(F.max(F.struct("common", "a", "b")).alias("best")).select("best.a", "best.b").distinct()
+
+
+def _apart(pairs: DataFrame, links: DataFrame) -> DataFrame:
+    """The `pairs` whose sets `links` do not join."""
+    groups = components(links)
+    one, other = groups.toDF("a", "_one"), groups.toDF("b", "_other")
+    return pairs.join(one, "a", "left").join(other, "b", "left").where(
+        F.coalesce("_one", "a") != F.coalesce("_other", "b")).select("a", "b")
 
 
 def linked_groups(docs: DataFrame) -> DataFrame:
@@ -252,11 +301,13 @@ def linked_groups(docs: DataFrame) -> DataFrame:
     counts = _frequencies(docs)
     ranks = docs.sparkSession.sparkContext.broadcast(np.round(2048 * np.log2(1 + counts)).astype(np.uint64))
     shared = written(_shared(_rare_shingles(docs, ranks)), "shared")
-    # One comparison for each set: with the head that it meets most often.
-    nearest = shared.where(F.col("set_id") != F.col("head")).groupBy(F.col("set_id").alias("a")).agg(
-        F.mode("head").alias("b"))
-    links = _similar(docs, classes, nearest)
-    links = links.unionAll(_similar(docs, classes, _between_groups(shared, links)))
+    # One comparison for each set, then one more for each that is still apart from a likely copy, then all others.
+    links = _similar(docs, classes, _nearest_heads(shared))
+    pairs = written(_between_groups(shared, links), "between")
+    likeliest = written(_likeliest(pairs), "likeliest")
+    links = links.unionAll(_similar(docs, classes, likeliest))
+    rest = _apart(pairs.join(likeliest, ["a", "b"], "left_anti"), links)
+    links = links.unionAll(_similar(docs, classes, rest))
     grouped = _labelled(sets.where(F.col("n_shingles") > 0), links)
     smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     alone = sets.where(F.col("n_shingles") == 0).select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
