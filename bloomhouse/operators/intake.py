@@ -90,7 +90,8 @@ def validate(parsed: DataFrame) -> DataFrame:
         .when(F.col("d").isNull(), F.lit("bad_date"))
         .when(~F.col("ch").isin(*KNOWN_CHANNELS), F.lit("bad_channel"))
     )
-    return typed.withColumn("reason", reason)
+    # Filters on values out of `inline` are not moved below it, where they would parse the payload again for each field.
+    return typed.withColumn("reason", reason).select(F.inline(F.array(F.struct("*"))))
 
 
 def evaluate(submissions: DataFrame, stored_ids: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 import pytest
 
 from bloomhouse import jobs
+from bloomhouse.operators import intake
+from bloomhouse.sources import tables
 
 NAMES = ["kpi_totals", "sales_by_month", "sales_by_channel", "margin_by_category", "top_customers",
          "top_products_per_category", "fact_wide", "superseded_orders", "cleaning_report", "intake_outcome_counts",
@@ -48,3 +50,9 @@ def test_orders_are_added_up_by_sku_before_they_meet_the_products(spark, small_f
     joins = [i for i, line in enumerate(above) if "Join" in line]
     exchanges = [i for i, line in enumerate(above) if "Exchange hashpartitioning(sku" in line]
     assert joins and exchanges and joins[-1] < exchanges[-1]
+
+
+def test_choosing_valid_submissions_does_not_parse_their_payloads_again(spark, small_folder):
+    checked = intake.validate(intake.parse_submissions(tables.order_submissions(spark, small_folder)))
+    valid = checked.where("reason is null and order_id is not null")
+    assert valid._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
