@@ -2,7 +2,9 @@
 
 import pyspark.sql.functions as F
 import pytest
+from pyspark.sql.streaming import DataStreamWriter
 
+from bloomhouse import jobs
 from bloomhouse.operators import intake
 from bloomhouse.operators.staging import stage_orders
 from bloomhouse.plans.intake import OutcomeLog, run_batch
@@ -112,3 +114,19 @@ def test_replayed_micro_batches_change_nothing(spark, small_folder, work):
     loader.load(lines.where("line_no = 1"), 1)
     loader.load(lines, 2)  # everything is delivered once more
     assert sorted_rows(loader.read()) == sorted_rows(landing.load_order_files(lines))
+
+
+@pytest.mark.parametrize("job, names", [
+    ("intake_stream", ["order_submissions", "intake_orders"]),
+])
+def test_small_files_share_a_micro_batch(spark, small_folder, work, monkeypatch, job, names):
+    for name in names:
+        tables.read_table(spark, small_folder, name).repartition(3).write.parquet(tables.table_path(work, name))
+    numbers, plain = set(), DataStreamWriter.foreachBatch
+
+    def counted(writer, process):
+        return plain(writer, lambda batch, number: (numbers.add(number), process(batch, number))[1])
+
+    monkeypatch.setattr(DataStreamWriter, "foreachBatch", counted)
+    assert getattr(jobs, job)(spark, work).count() > 0
+    assert numbers == {0}
