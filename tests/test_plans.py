@@ -4,6 +4,7 @@ import pytest
 
 from bloomhouse import jobs
 from bloomhouse.operators import intake
+from bloomhouse.operators.staging import stage_orders
 from bloomhouse.sources import tables
 
 NAMES = ["kpi_totals", "sales_by_month", "sales_by_channel", "margin_by_category", "top_customers",
@@ -56,3 +57,9 @@ def test_choosing_valid_submissions_does_not_parse_their_payloads_again(spark, s
     checked = intake.validate(intake.parse_submissions(tables.order_submissions(spark, small_folder)))
     valid = checked.where("reason is null and order_id is not null")
     assert valid._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
+
+
+def test_staging_moves_no_raw_text_of_typed_values(spark, small_folder):
+    text = stage_orders(tables.raw_orders(spark, small_folder))._jdf.queryExecution().optimizedPlan().toString()
+    assert "min(" in text
+    assert "raw_unit_price" not in text
