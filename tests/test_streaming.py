@@ -119,6 +119,7 @@ def test_replayed_micro_batches_change_nothing(spark, small_folder, work):
 @pytest.mark.parametrize("job, names", [
     ("intake_stream", ["order_submissions", "intake_orders"]),
     ("stream_channel_revenue", ["order_submissions", "intake_orders"]),
+    ("stream_daily_intake_revenue", ["order_submissions", "intake_orders"]),
     ("stage_orders_incremental", ["raw_orders"]),
     ("stream_warehouse_refresh", ["raw_orders", "raw_customers", "raw_products"]),
 ])
