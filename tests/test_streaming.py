@@ -122,6 +122,7 @@ def test_replayed_micro_batches_change_nothing(spark, small_folder, work):
     ("stream_daily_intake_revenue", ["order_submissions", "intake_orders"]),
     ("stage_orders_incremental", ["raw_orders"]),
     ("stream_warehouse_refresh", ["raw_orders", "raw_customers", "raw_products"]),
+    ("stream_landing_load", ["landing_lines"]),
 ])
 def test_small_files_share_a_micro_batch(spark, small_folder, work, monkeypatch, job, names):
     for name in names:
