@@ -1,10 +1,13 @@
 """Plan shape: no Python evaluation, no Cartesian products, pruned scans, bounded top-k."""
 
+import datetime as dt
+
 import pytest
 
 from bloomhouse import jobs
 from bloomhouse.operators import intake
 from bloomhouse.operators.staging import stage_orders
+from bloomhouse.plans import kpis
 from bloomhouse.sources import tables
 
 NAMES = ["kpi_totals", "sales_by_month", "sales_by_channel", "margin_by_category", "top_customers",
@@ -63,3 +66,18 @@ def test_staging_moves_no_raw_text_of_typed_values(spark, small_folder):
     text = stage_orders(tables.raw_orders(spark, small_folder))._jdf.queryExecution().optimizedPlan().toString()
     assert "min(" in text
     assert "raw_unit_price" not in text
+
+
+def test_large_baskets_are_counted_without_a_row_for_each_pair(spark):
+    """A reseller's basket of 400 skus: 79,800 pairs, of which no operator makes rows."""
+    day = dt.date(2025, 3, 1)
+    skus = [f"K{i:03d}" for i in range(400)]
+    sales = spark.createDataFrame([("U1", day, sku) for sku in skus] + [("U2", day, sku) for sku in ("K007", "K399", "K399")],
+                                  "customer_id string, date_id date, sku string")
+    places = spark.createDataFrame([(sku, i // 200 << 33 | i % 200) for i, sku in enumerate(skus)], "sku string, place long")
+    out = kpis.products_bought_together(sales, places)
+    found = {(r["sku"], r["rank"]): (r["other_sku"], r["baskets"]) for r in out.collect()}
+    assert len(found) == 4000
+    assert [found["K399", i] for i in (1, 2, 3)] == [("K007", 2), ("K000", 1), ("K001", 1)]
+    assert [found["K000", i] for i in (1, 10)] == [("K001", 1), ("K010", 1)]
+    assert not [line for line in plan(out).splitlines() if "Join [customer_id" in line]
