@@ -68,6 +68,10 @@ def test_staging_moves_no_raw_text_of_typed_values(spark, small_folder):
     assert "raw_unit_price" not in text
 
 
+def test_dates_are_kept_without_sorting_the_orders(spark, small_folder):
+    assert "SortAggregate" not in plan(jobs.date_bounds(spark, small_folder))
+
+
 def test_large_baskets_are_counted_without_a_row_for_each_pair(spark):
     """A reseller's basket of 400 skus: 79,800 pairs, of which no operator makes rows."""
     day = dt.date(2025, 3, 1)
