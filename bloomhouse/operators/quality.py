@@ -100,14 +100,17 @@ def superseded_orders(raw: DataFrame) -> DataFrame:
     return _repeat_rows(emitted, F.col("times")).drop("times")
 
 
-def order_version_history(raw: DataFrame, staged_orders: DataFrame) -> DataFrame:
-    """Per order id sent more than once: versions, distinct rows, and the order_date that was kept."""
+def order_version_history(raw: DataFrame) -> DataFrame:
+    """Per order id sent more than once: versions, distinct rows, and the order_date that was kept.
+
+    Staging keeps the latest date of an order id's candidates, so the distinct rows tell it without a join.
+    """
     per_row = raw.groupBy(*RAW_ORDER_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-    per_id = per_row.groupBy("order_id").agg(
-        F.sum("n").alias("versions"), F.count(F.lit(1)).alias("distinct_rows")
+    is_candidate = F.col("order_id").isNotNull() & F.col("rule").isNull() & F.col("reason").isNull()
+    dated = classify_orders(per_row, "n").select("order_id", "n", F.when(is_candidate, F.col("d")).alias("d"))
+    return dated.groupBy("order_id").agg(
+        F.sum("n").alias("versions"), F.count(F.lit(1)).alias("distinct_rows"), F.max("d").alias("kept_date")
     ).where(F.col("versions") >= 2)
-    kept = staged_orders.select("order_id", F.col("order_date").alias("kept_date"))
-    return per_id.join(kept, "order_id", "left").select("order_id", "versions", "distinct_rows", "kept_date")
 
 
 def repeated_keys(df: DataFrame, key: str, table_name: str) -> DataFrame:

@@ -72,6 +72,10 @@ def test_dates_are_kept_without_sorting_the_orders(spark, small_folder):
     assert "SortAggregate" not in plan(jobs.date_bounds(spark, small_folder))
 
 
+def test_version_history_reads_the_orders_once(spark, small_folder):
+    assert plan(jobs.order_version_history(spark, small_folder)).count("FileScan") == 1
+
+
 def test_large_baskets_are_counted_without_a_row_for_each_pair(spark):
     """A reseller's basket of 400 skus: 79,800 pairs, of which no operator makes rows."""
     day = dt.date(2025, 3, 1)
