@@ -76,6 +76,17 @@ def test_version_history_reads_the_orders_once(spark, small_folder):
     assert plan(jobs.order_version_history(spark, small_folder)).count("FileScan") == 1
 
 
+def test_order_versions_are_dealt_by_order_id_alone(spark, small_folder):
+    """One exchange by order id then serves counting, choosing and joining the versions of large feeds."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(jobs.superseded_orders(spark, small_folder))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    exchanges = [line.split("hashpartitioning(")[1] for line in text.splitlines() if "Exchange hashpartitioning(" in line]
+    assert exchanges and not [line for line in exchanges if "customer_id" in line]
+
+
 def test_large_baskets_are_counted_without_a_row_for_each_pair(spark):
     """A reseller's basket of 400 skus: 79,800 pairs, of which no operator makes rows."""
     day = dt.date(2025, 3, 1)
