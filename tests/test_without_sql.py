@@ -100,6 +100,14 @@ def test_value_clusters_rank_by_spend(spark):
     assert top == {f"C{c:02d}" for c in range(10)}
 
 
+def test_value_clusters_need_one_row_of_each_customer(spark):
+    rows = [("C1", dt.date(2024, 1, day), D("5.00"), "retail") for day in (1, 9)] + [("C2", dt.date(2024, 1, 4), D("7.00"), "retail")]
+    totals = clusters.customer_totals(_fact(spark, rows))
+    assert sorted(map(tuple, totals.collect())) == [("C1", dt.date(2024, 1, 9), 2, D("10.00")), ("C2", dt.date(2024, 1, 4), 1, D("7.00"))]
+    found = clusters.value_clusters(totals, k=2).select("customer_id", "recency_days", "frequency", "monetary")
+    assert sorted(map(tuple, found.collect())) == [("C1", 0, 2, D("10.00")), ("C2", 5, 1, D("7.00"))]
+
+
 def test_forecast_held_out_half_year(spark, data_root):
     fact = jobs.star_from(spark, f"{data_root}/sf0.01").fact
     train = fact.where(F.col("date_id") < "2025-01-01")
