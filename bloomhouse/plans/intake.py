@@ -77,6 +77,22 @@ def _latest_records(records: DataFrame, *further: str) -> DataFrame:
     return latest.select("seq", "r.*")
 
 
+def _judged_after(arrived: DataFrame, store: IntakeStore, log: OutcomeLog, name: str) -> DataFrame:
+    """The outcomes of new submissions, and the earlier acceptances that they turn into duplicates (`overrides`)."""
+    buckets = [row[0] for row in arrived.select(bucket_of(lookup_key())).distinct().collect()]  # at most BUCKETS
+    earlier = log.records(exclude=name, buckets=buckets)
+    seen = earlier.select("seq").join(arrived.select("seq"), "seq", "left_semi")
+    checked = arrived.join(seen, "seq", "left_anti")
+    evaluated, overridden = intake.judge(checked, store.base_ids(), earlier)
+    demoted = overridden.select(
+        "seq", "received_at", "order_id", F.lit("duplicate").alias("status"), F.lit("duplicate_id").alias("reason"),
+        F.array().cast("array<string>").alias("missing"),
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in EVALUATED.fields[6:12]],
+        F.lit(True).alias("overrides"),
+    )
+    return evaluated.withColumn("overrides", F.lit(False)).unionByName(demoted)
+
+
 def run_batch(submissions: DataFrame, store: IntakeStore, log: OutcomeLog, name: str) -> DataFrame:
     """Validate `submissions`, record their outcomes as batch `name` and append the accepted orders.
 
@@ -89,26 +105,19 @@ def run_batch(submissions: DataFrame, store: IntakeStore, log: OutcomeLog, name:
     # The parsed and validated batch feeds the lookups, the winners and the overrides; it is kept
     # until the outcomes are written (recomputed from its lineage if a block is lost).
     arrived = intake.validate(intake.parse_submissions(submissions)).persist(StorageLevel.MEMORY_AND_DISK)
+    follows = log.batches.has_others(name)  # a first batch, often a large backlog, has no earlier outcomes to look up
     try:
-        buckets = [row[0] for row in arrived.select(bucket_of(lookup_key())).distinct().collect()]  # at most BUCKETS
-        earlier = log.records(exclude=name, buckets=buckets)
-        seen = earlier.select("seq").join(arrived.select("seq"), "seq", "left_semi")
-        checked = arrived.join(seen, "seq", "left_anti")
-        evaluated, overridden = intake.judge(checked, store.base_ids(), earlier)
-        demoted = overridden.select(
-            "seq", "received_at", "order_id", F.lit("duplicate").alias("status"), F.lit("duplicate_id").alias("reason"),
-            F.array().cast("array<string>").alias("missing"),
-            *[F.lit(None).cast(f.dataType).alias(f.name) for f in EVALUATED.fields[6:12]],
-            F.lit(True).alias("overrides"),
-        )
-        log.write(evaluated.withColumn("overrides", F.lit(False)).unionByName(demoted), name)
+        if follows:
+            log.write(_judged_after(arrived, store, log, name), name)
+        else:
+            log.write(intake.judge(arrived, store.base_ids(), None)[0].withColumn("overrides", F.lit(False)), name)
     finally:
         arrived.unpersist()
     written = log.batch(name)
     own = written.where(~F.col("overrides"))
     store.append(intake.accepted_rows(own, with_seq=True), name)
     demoted_seqs = written.where("overrides").select("seq")
-    if demoted_seqs.limit(1).count() > 0:
+    if follows and demoted_seqs.limit(1).count() > 0:
         withdrawn = store.appended(exclude=name).join(demoted_seqs, "seq", "left_semi")
     else:
         withdrawn = store.appended(exclude=name).limit(0)

@@ -50,6 +50,10 @@ class Batches:
         names = sorted(name.removeprefix("batch=") for name in self.steps.names_in(self.folder) if name.startswith("batch="))
         return [name for name in names if name[0] != "_" and name > upto.get(name.rpartition("-")[0], "")]
 
+    def has_others(self, name: str) -> bool:
+        """Whether any batch but `name` was written."""
+        return self.steps.last() is not None or any(other != name for other in self.unfolded())
+
     def _of(self, names: list[str]) -> DataFrame:
         if not names:
             return self.spark.createDataFrame([], self.schema)

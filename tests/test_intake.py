@@ -3,6 +3,7 @@ import json
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
 from bloomhouse.operators import intake
 from bloomhouse.plans.intake import OutcomeLog, run_batch
@@ -204,3 +205,16 @@ def test_a_batch_looks_up_only_the_buckets_of_its_ids(spark):
     assert len(asked[0]) == 1
     files = read(None, asked[0]).select("_metadata.file_path").distinct().collect()
     assert {row[0].split("bucket=")[1].split("/")[0] for row in files} == {str(asked[0][0])}
+
+
+def test_first_batch_looks_up_no_earlier_outcomes(spark, tmp_path, monkeypatch):
+    store, log = IntakeStore(spark, f"{tmp_path}/store"), OutcomeLog(spark, f"{tmp_path}/log")
+    with monkeypatch.context() as patch:
+        patch.setattr("bloomhouse.plans.intake._judged_after", None)
+        for _ in range(2):  # the second time as a replay
+            assert run_batch(submissions(spark, CASES[:5]), store, log, "b1").count() == 5
+    assert not log.batches.has_others("b1") and log.batches.has_others("b2")
+
+
+@pytest.mark.parametrize("text, found", [('{"unit_price":"1.10","order_date":"2025-01-05"}', False), ('{"unit_price":1.10}', True),
+                                         ('{"unit_price" :\t-1.10}', True), ('{"note":["a", 7]}', True), ("7", True)])
