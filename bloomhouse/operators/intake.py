@@ -42,6 +42,8 @@ CLOSING = ',{"closing":true}]'
 # A string, or else a number value with the next double quote after it.
 STRING_OR_NUMBER = (r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|(?<![\w.+-])(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)'
                     r'(?=[ \t\r\n]*[,}][^"]*+("))')
+# Outside strings, a number value comes after one of these marks or begins the text; inside strings this may match too.
+MAY_HOLD_NUMBERS = r"(?:^|[:,\[])[ \t\r\n]*-?[0-9]"
 # Strict JSON: no single quotes, no NaN or Infinity tokens.
 JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
 STORE_COLUMNS = ["order_id", "customer_id", "sku", "quantity", "unit_price", "order_date", "channel", "created_at"]
@@ -62,10 +64,13 @@ def parse_submissions(submissions: DataFrame) -> DataFrame:
 
 
 def _quoted_numbers(json: Column) -> Column:
-    """JSON text with its numbers in double quotes: the JSON reader would rewrite 1.10 as 1.1."""
+    """JSON text with its numbers in double quotes: the JSON reader would rewrite 1.10 as 1.1.
+
+    Most payloads hold only strings.  The short test before it spares them the costly replacement.
+    """
     # Of each match either the string or the number is empty; the added quote serves the last number.
     marked = F.regexp_replace(F.concat(json, F.lit('"')), STRING_OR_NUMBER, "$1$3$2$3")
-    return marked.substr(F.lit(1), F.length(marked) - 1)
+    return F.when(json.rlike(MAY_HOLD_NUMBERS), marked.substr(F.lit(1), F.length(marked) - 1)).otherwise(json)
 
 
 def validate(parsed: DataFrame) -> DataFrame:

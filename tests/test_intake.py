@@ -218,3 +218,6 @@ def test_first_batch_looks_up_no_earlier_outcomes(spark, tmp_path, monkeypatch):
 
 @pytest.mark.parametrize("text, found", [('{"unit_price":"1.10","order_date":"2025-01-05"}', False), ('{"unit_price":1.10}', True),
                                          ('{"unit_price" :\t-1.10}', True), ('{"note":["a", 7]}', True), ("7", True)])
+def test_only_payloads_with_number_values_get_their_numbers_quoted(spark, text, found):
+    json_text = spark.createDataFrame([(text,)], "payload string")
+    assert json_text.where(F.col("payload").rlike(intake.MAY_HOLD_NUMBERS)).count() == found
