@@ -87,6 +87,11 @@ def test_order_versions_are_dealt_by_order_id_alone(spark, small_folder):
     assert exchanges and not [line for line in exchanges if "customer_id" in line]
 
 
+def test_wide_orders_meet_their_customers_last(spark, small_folder):
+    lines = jobs.star_from(spark, small_folder).wide._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert "customer_id" in next(line for line in lines if "Join Inner" in line)
+
+
 def test_large_baskets_are_counted_without_a_row_for_each_pair(spark):
     """A reseller's basket of 400 skus: 79,800 pairs, of which no operator makes rows."""
     day = dt.date(2025, 3, 1)
