@@ -158,3 +158,8 @@ def test_empty_fact_gives_one_kpi_row(spark):
     assert rows(kpis.kpi_totals(s.fact)) == [(None, None, 0, None)]
     assert s.calendar.count() == 0
     assert rows(star.date_bounds(s.orders)) == [(None, None)]
+
+
+def test_missing_foreign_keys_come_once(golden):
+    known = golden.customers.where("customer_id <> 'U1'")
+    assert rows(star.missing_foreign_keys(golden.fact.unionByName(golden.fact), known, "customer_id")) == [("U1",)]
