@@ -40,15 +40,30 @@ def test_toxic_texts_are_found_by_one_word(labelled, odd_documents):
 def test_thresholds_come_from_texts_kept_out_of_training(labelled, monkeypatch):
     seen = {}
     train, calibrate = toxicity.train, toxicity.calibrate
-    monkeypatch.setattr(toxicity, "train", lambda texts, truth: seen.update(trained=truth) or train(texts, truth))
-    monkeypatch.setattr(toxicity, "calibrate", lambda net, scores, truth, languages: seen.update(
-        held=truth) or calibrate(net, scores, truth, languages))
-    net = toxicity.fit(labelled.drop("toxic", "quality"), labelled.select("doc_id", "toxic"), each=150)
-    assert sorted([*seen["trained"], *seen["held"]]) == [0] * 450 + [1] * 150
-    assert [(seen["trained"] == x).sum() for x in (0, 1)] == [120, 120]
+
+    def kept(name, rows):
+        seen[name] = [r.label for r in rows.select("label").collect()]
+
+    monkeypatch.setattr(toxicity, "train", lambda rows: kept("trained", rows) or train(rows))
+    monkeypatch.setattr(toxicity, "calibrate", lambda net, rows: kept("held", rows) or calibrate(net, rows))
+    rows = labelled.withColumn("doc_id", F.explode(F.array(*[F.col("doc_id") + 1000 * i for i in range(3)])))
+    net = toxicity.fit(rows.drop("toxic", "quality"), rows.select("doc_id", "toxic"))
+    assert sorted([*seen["trained"], *seen["held"]]) == [0] * 1350 + [1] * 450
+    assert [seen["trained"].count(x) for x in (0, 1)] == [1080, 360]
     assert set(net.thresholds) == {"de"}
 
 
+def test_every_labelled_text_is_learned_from(spark):
+    # Made-up insult in 10 of 9,000 labelled texts: any smaller choice of clean texts would not know the other words.
+    rows = [(i, f"w{i % 1000} of all" + " grobian" * (i % 900 == 0), int(i % 900 == 0)) for i in range(9000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label int").repartition(3)
+    counts = toxicity._word_counts(docs)
+    assert counts[:, 0].tolist() == [8990, 10]
+    net = toxicity.fit(docs, docs.select("doc_id", F.col("label").alias("toxic")))
+    again = toxicity.fit(docs.repartition(5), docs.select("doc_id", F.col("label").alias("toxic")))
+    assert (net.numbers() == again.numbers()).all()
+
+
 def test_without_labels_nothing_is_toxic(spark, odd_documents):
     none = spark.createDataFrame([], "doc_id long, toxic int, quality int")
     assert toxicity.fit(odd_documents, none) is None
