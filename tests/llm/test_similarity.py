@@ -47,6 +47,26 @@ def test_linked_groups_are_those_of_all_pairs(spark, odd_documents):
     assert 1 < len(set(want.values())) < len(ids)
 
 
+def test_only_similar_sets_have_parities_that_fit(spark):
+    # Made-up texts: 20 versions of one with up to 4 edits, and 20 that share its 30 last words by chance.
+    rng = random.Random(7)
+    base = [f"w{i}" for i in range(300)]
+    rows = []
+    for i in range(20):
+        words = list(base)
+        for _ in range(i % 5):
+            words[rng.randrange(300)] = f"x{rng.randrange(1000)}"
+        rows += [(i, " ".join(words)), (100 + i, " ".join([f"y{i}_{k}" for k in range(270)] + base[-30:]))]
+    sets = jaccard.set_classes(spark.createDataFrame(rows, "doc_id long, text string"))
+    one, other = (sets.select(F.col("doc_id").alias(a), F.col("n_shingles").alias(n), F.col("parities").alias(x))
+                  for a, n, x in (("a", "n", "x"), ("b", "m", "y")))
+    fit = one.join(other, F.col("a") < F.col("b")).where(jaccard._parities_fit("x", "y", F.col("n") + F.col("m")))
+    found = {(r.a, r.b) for r in fit.select("a", "b").collect()}
+    known = {d: shingles(t) for d, t in rows}
+    similar = {(a, b) for a in known for b in known if a < b and 5 * len(known[a] & known[b]) >= 4 * len(known[a] | known[b])}
+    assert similar <= found and all(b < 100 for _, b in found)
+
+
 def test_one_row_of_each_group_stays_with_shared_and_missing_ids(spark):
     rows = [(1, "a b c d e f", "x"), (1, "a b c d e f", "y"), (1, "other words under this id", "x"), (None, "a b c d e f", "x"),
             (None, "only without an id", "x"), (None, "only without an id", "x"), (None, None, "x"), (2, "", "x"), (2, "", "x")]
