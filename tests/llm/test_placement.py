@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from bloomhouse.llm import mixing, packing, sharding, wavelet
 from bloomhouse.llm.numbering import numbered
+from bloomhouse.llm.tokens import Encoder
 
 
 @pytest.mark.parametrize("size", [0, 1, 2, 7, 100, 1000])
@@ -136,6 +137,15 @@ def test_packed_documents_hold_all_tokens(spark, odd_documents, tokenizer):
     assert packing.pack_documents(odd_documents.limit(0), tokenizer).count() == 0
 
 
+def test_token_ids_stay_the_same_when_few_words_are_remembered(tokenizer):
+    texts = ["one two three four", "five six one two", "three  seven eight", "one two three four"]
+    few, many = Encoder(tokenizer, remembered=4), Encoder(tokenizer)
+    for _ in range(2):
+        for text in texts:
+            assert few.encode([text]) == many.encode([text]) == [many._whole(text)]
+    assert 0 < len(few.known) <= 4 < len(many.known)
+
+
 def test_the_token_index_gives_back_what_was_written(spark, odd_documents, tokenizer, tmp_path, monkeypatch):
     path = str(tmp_path / "index")
     wavelet.write_index(odd_documents, path, tokenizer)
