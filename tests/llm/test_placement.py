@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -84,6 +84,7 @@ def test_mix_meets_its_targets(spark, odd_documents):
 
 @settings(max_examples=60, deadline=None)
 @given(st.dictionaries(st.integers(1, 16), st.integers(1, 30)))
+@example({2: 4, 3: 12, 5: 4})
 def test_best_fit_places_every_piece_once_without_gaps(counts):
     runs = packing.best_fit(counts, 16)
     held = defaultdict(list)
